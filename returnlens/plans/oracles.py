@@ -8,11 +8,14 @@ from __future__ import annotations
 
 from returnlens.operators import clean as C
 from returnlens.operators import explore as E
+from returnlens.operators import features as FT
 from returnlens.operators import graph as G
 from returnlens.operators import validate as V
+from returnlens.plans import graph_jobs as GJ
 
 REPORT_SQL = {
     "clean_orders": C.CLEAN_ORDERS_SQL,
+    "export_clean_csv": C.CLEAN_ORDERS_SQL,
     "parse_order_fields": C.PARSE_ORDER_FIELDS_SQL,
     "dedupe_order_lines": C.DEDUPE_ORDER_LINES_SQL,
     "returns_per_order": C.RETURNS_PER_ORDER_SQL,
@@ -46,3 +49,14 @@ REPORT_SQL = {
     "customer_return_stats": E.CUSTOMER_RETURN_STATS_SQL,
     "product_return_stats": E.PRODUCT_RETURN_STATS_SQL,
 }
+
+GRAPH_JOB_SQL = {
+    "co_purchase_pairs": GJ.CO_PURCHASE_PAIRS_SQL,
+    "top_co_purchase_pairs": GJ.TOP_CO_PURCHASE_PAIRS_SQL,
+    "modularity_by_sub_category": GJ.MODULARITY_BY_SUB_CATEGORY_SQL,
+}
+
+MODEL_PREP_SQL = {
+    "line_features": FT.LINE_FEATURES_SQL,
+    "class_weights": FT.CLASS_WEIGHTS_SQL,
+}

@@ -14,7 +14,9 @@ from returnlens.operators import clean as C
 from returnlens.operators import explore as E
 from returnlens.operators import graph as G
 from returnlens.operators import validate as V
+from returnlens.schema import CLEAN_ORDERS
 from returnlens.session import run_folder
+from returnlens.sources.csv import read_csv, write_csv
 from returnlens.sources.tables import read_order_lines, read_order_returns, read_people
 
 
@@ -216,3 +218,10 @@ def customer_return_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_return_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.product_return_stats(cleaned(spark, tables_dir))
+
+
+def export_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the clean lines as a headed CSV folder and read them back with the cleaned schema."""
+    path = f"{run_folder(spark, 'export')}/orders_clean_csv"
+    write_csv(cleaned(spark, tables_dir), path)
+    return read_csv(spark, path, CLEAN_ORDERS)
