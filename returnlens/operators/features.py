@@ -149,6 +149,7 @@ def slot_names(df: DataFrame, column: str = "features") -> list[str]:
     names = [""] * meta.get("num_attrs", len(attrs))
     for a in attrs:
         name = a.get("name", str(a["idx"]))
+        name = name.removesuffix("__num")
         if "__vec_" in name:
             col, value = name.split("__vec_", 1)
             name = f"{col.replace('__txt', '')}={value}"
