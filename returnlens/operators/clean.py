@@ -2,9 +2,10 @@
 return counts.
 
 The cleaned table is line level; every line carries the number of return records of its order.
-One shuffle of the line data, hash partitioned by order_id, serves both the exact de-duplication
-(equal rows always share an order_id) and the join with the per-order return counts, and later
-order-level aggregations reuse the same partitioning.
+Exact copies are removed by an aggregation over the whole row, which collapses copies inside each
+task before the shuffle and spreads the lines of one large order over many tasks (a single order
+or a single repeated line may hold a large share of the data). The return counts are one row per
+order and meet the lines in a join on order_id that adaptive execution can broadcast or split.
 """
 
 from __future__ import annotations
@@ -81,8 +82,8 @@ def attach_returns(lines: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def distinct_keyed_lines(lines: DataFrame) -> DataFrame:
-    """Raw lines with all keys present, exact copies kept once, hash partitioned by order_id."""
-    return drop_missing_keys(lines).repartition("order_id").dropDuplicates()
+    """Raw lines with all keys present, exact copies kept once."""
+    return drop_missing_keys(lines).dropDuplicates()
 
 
 def clean_orders(lines: DataFrame, returns: DataFrame) -> DataFrame:
@@ -91,6 +92,16 @@ def clean_orders(lines: DataFrame, returns: DataFrame) -> DataFrame:
     return attach_returns(kept, returns_per_order(returns)).select(*CLEAN_COLUMNS)
 
 
+def sample_clean_lines(lines: DataFrame, returns: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Bernoulli sample of the cleaned lines: a line is kept when a seeded 64-bit hash of its whole
+    raw row (loaded_at included, so every kept raw row is distinct) falls below fraction. The
+    sample is the same on every run and for every partitioning, and needs no shuffle beyond the
+    cleaning itself; lines are sampled before the return counts are joined."""
+    unit = F.pmod(F.xxhash64(F.lit(seed), *RAW_COLUMNS), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    kept = distinct_keyed_lines(lines).filter(unit < F.lit(fraction))
+    return attach_returns(with_parsed_fields(kept), returns_per_order(returns)).select(*CLEAN_COLUMNS)
+
+
 # --- SQL statements of the same rules, used to test the DataFrame operators -----------------
 
 _WS = r"[ \t\n\x0B\f\r]"

@@ -199,6 +199,38 @@ def product_return_stats(clean: DataFrame) -> DataFrame:
     )
 
 
+# --- approximate answers for very large tables ----------------------------------------------
+
+
+def approx_distinct_customers_by_region(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ distinct customer count per region: each task keeps a fixed-size sketch per
+    region, so memory does not grow with the number of customers."""
+    return clean.groupBy("region").agg(F.approx_count_distinct("customer_id", rsd).alias("customers"))
+
+
+def approx_median_delay_by_mode(graph: OrderGraph, accuracy: int = 10000) -> DataFrame:
+    """Median shipping delay per ship mode from a mergeable quantile summary (rank error at most
+    1/accuracy of the group size), with the exact order count."""
+    orders = graph.orders
+    return (
+        orders.filter(F.col("order_date").isNotNull() & F.col("ship_date").isNotNull())
+        .withColumn("delay", order_delay(orders))
+        .groupBy(F.col("ship_mode").alias("mode"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.percentile_approx("delay", 0.5, accuracy).cast("int").alias("median_delay"),
+        )
+    )
+
+
+def heavy_hitter_products(clean: DataFrame, share: float = 0.01) -> DataFrame:
+    """Products on at least `share` of all lines. Counting per product is a map-side combined
+    aggregation, so the counts are exact; the line total is one scalar aggregate."""
+    total = clean.agg(F.count(F.lit(1))).first()[0]
+    counts = clean.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines"))
+    return counts.filter(F.col("est_lines") >= F.lit(share * total))
+
+
 # --- SQL statements of the same questions, used to test the DataFrame operators -------------
 
 TOP_PRODUCTS_BY_SALES_SQL = with_graph(
@@ -274,3 +306,7 @@ PRODUCT_RETURN_STATS_SQL = with_clean_orders(
     "count(*) FILTER (WHERE returned_count > 0) / count(*) AS return_rate, count(DISTINCT order_id) AS orders "
     "FROM clean_orders GROUP BY product_id"
 )
+
+APPROX_DISTINCT_CUSTOMERS_BY_REGION_SQL = with_clean_orders(
+    "SELECT region, count(DISTINCT customer_id) AS customers FROM clean_orders GROUP BY region"
+)

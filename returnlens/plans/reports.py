@@ -225,3 +225,22 @@ def export_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'export')}/orders_clean_csv"
     write_csv(cleaned(spark, tables_dir), path)
     return read_csv(spark, path, CLEAN_ORDERS)
+
+
+def approx_distinct_customers_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.approx_distinct_customers_by_region(cleaned(spark, tables_dir))
+
+
+def approx_median_delay_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.approx_median_delay_by_mode(graph_of(spark, tables_dir))
+
+
+def approx_top_products_by_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.heavy_hitter_products(cleaned(spark, tables_dir))
+
+
+def sample_order_lines(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Seeded one-percent sample of the cleaned lines; every region is sampled at the same rate."""
+    return C.sample_clean_lines(
+        read_order_lines(spark, tables_dir), read_order_returns(spark, tables_dir), fraction, seed
+    )
