@@ -9,6 +9,8 @@ new folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
+import json
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -25,7 +27,7 @@ from returnlens.operators import split as SP
 from returnlens.plans.model_prep import SEED, TEST_FRACTION, features_of, order_split_of, stratified_split_of
 from returnlens.plans.reports import graph_of
 from returnlens.schema import CATEGORICAL_FEATURES
-from returnlens.session import run_folder
+from returnlens.session import checkpoint_dir, run_folder
 from returnlens.sources.csv import read_csv, write_csv
 
 FIXED_SETTINGS = M.BoostedSettings(n_estimators=100, max_depth=5, learning_rate=0.1, subsample=1.0, colsample=1.0)
@@ -156,22 +158,49 @@ class SearchedModel:
     search: DataFrame
 
 
+def search_key(tables_dir: str, draws: int, folds: int, grid: dict) -> str:
+    """A name for one search over one input folder with one grid, seed and fold count."""
+    text = json.dumps([tables_dir.rstrip("/"), draws, folds, SEED, {k: list(v) for k, v in grid.items()}])
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def search_and_refit(
     spark: SparkSession,
     tables_dir: str,
     draws: int = 20,
     folds: int = 3,
-    parallelism: int = 4,
+    parallelism: int | None = None,
     grid: dict = M.SEARCH_GRID,
 ) -> SearchedModel:
     """Random search over the boosted grid by k-fold exact AUC on the training lines, then the
-    best setting refit on all training lines and stored with its encodings."""
+    best setting refit on all training lines and stored with its encodings.
+
+    The search is the expensive step (draws x folds boosted fits), so its result is stored under
+    a name derived from the input folder and the search settings, in the shared checkpoint
+    folder; a later job over the same input (scoring, importances, publication) loads the stored
+    model instead of searching again. A folder without its completion marker (a run that
+    stopped) is never reused.
+    """
     ts = training_set(stratified_split_of(spark, tables_dir))
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/return-model-{search_key(tables_dir, draws, folds, grid)}"
+    if _exists(spark, f"{folder}/_COMPLETE"):
+        stored = PipelineModel.load(f"{folder}/model")
+        return SearchedModel(folder, ts, stored.stages[-1], spark.read.parquet(f"{folder}/search"))
+    if _exists(spark, folder):
+        folder = run_folder(spark, "return-model")
+    if parallelism is None:
+        # Concurrent fits keep every core busy while each fit runs its many small per-tree jobs.
+        parallelism = max(4, spark.sparkContext.defaultParallelism)
     train = M.fold_column(ts.train, folds, SEED, ROW_COLUMNS + ["label"])
     settings = M.draw_settings(draws, SEED, grid)
     results = M.random_search(train, settings, folds, SEED, "weight", parallelism)
     best = M.best_draw(results)
-    folder = run_folder(spark, "return-model")
     # One row per draw: a table the size of the search, built on the driver.
     table = spark.createDataFrame(
         [
@@ -183,6 +212,7 @@ def search_and_refit(
     table.write.parquet(f"{folder}/search")
     model = M.boosted_classifier(settings[best - 1], "weight", SEED).fit(ts.train)
     store_model(folder, ts, model)
+    spark.createDataFrame([(best,)], "best_draw int").write.parquet(f"{folder}/_COMPLETE")
     return SearchedModel(folder, ts, model, spark.read.parquet(f"{folder}/search"))
 
 
@@ -206,7 +236,7 @@ def predict_returns_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored test AUC, ROC curve and top-ten importances, CSV export and publication of the
     predictions onto the order nodes."""
     searched = search_and_refit(spark, tables_dir)
-    folder = searched.folder
+    folder = run_folder(spark, "boosted-predictions")
     scored = M.probability_of_return(searched.model.transform(searched.training.test))
     preds = scored.select(
         "order_id",
