@@ -195,8 +195,9 @@ def search_and_refit(
     if _exists(spark, folder):
         folder = run_folder(spark, "return-model")
     if parallelism is None:
-        # Concurrent fits keep every core busy while each fit runs its many small per-tree jobs.
-        parallelism = max(4, spark.sparkContext.defaultParallelism)
+        # Concurrent fits keep the cores busy while each fit runs its many small per-tree jobs;
+        # every fit holds its growing ensemble in the driver, which bounds how many run at once.
+        parallelism = 4
     train = M.fold_column(ts.train, folds, SEED, ROW_COLUMNS + ["label"])
     settings = M.draw_settings(draws, SEED, grid)
     results = M.random_search(train, settings, folds, SEED, "weight", parallelism)

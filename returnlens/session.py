@@ -22,12 +22,19 @@ SESSION_DEFAULTS = {
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "returnlens"
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "returnlens",
+    driver_memory: str | None = None,
 ) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults."""
+    """Create (or reuse) a session with the library's defaults. driver_memory sizes the driver
+    JVM (which also runs the tasks on a local master); it only applies when this call starts
+    the JVM."""
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

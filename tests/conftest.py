@@ -8,7 +8,7 @@ from returnlens.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app_name="returnlens-tests")
+    session = build_session("local[4]", shuffle_partitions=8, app_name="returnlens-tests", driver_memory="8g")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="returnlens-test-ckpt-"))
     yield session
