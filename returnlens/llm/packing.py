@@ -48,66 +48,61 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", tex
     return texts.mapInArrow(cut, f"`{id_col}` {kind}, piece int, start long, length long, ids binary")
 
 
-def best_fit(lengths: np.ndarray, pieces: list[int], bins: list[list[int]], capacity: int) -> list[list[int]]:
-    """Put pieces, in the given order, each into the fullest bin that has room for it."""
-    room = sorted((capacity - int(lengths[b].sum()), i) for i, b in enumerate(bins))
-    for piece in pieces:
-        size = int(lengths[piece])
+def best_fit(lengths: np.ndarray, pieces: np.ndarray, assigned: np.ndarray, capacity: int) -> np.ndarray:
+    """Put pieces, in the given order, each into the fullest sequence that has room for it.
+    assigned holds every piece's sequence, numbered from 0 without gaps, and is completed."""
+    others = np.ones(len(lengths), bool)
+    others[pieces] = False
+    filled = np.bincount(assigned[others], weights=lengths[others]).astype(np.int64)
+    room = sorted((free, i) for i, free in enumerate((capacity - filled).tolist()) if free)
+    used = len(filled)
+    for piece, size in zip(pieces.tolist(), lengths[pieces].tolist(), strict=True):
         at = bisect_left(room, (size, -1))
         if at < len(room):
             free, chosen = room.pop(at)
-            bins[chosen].append(piece)
         else:
-            free, chosen = capacity, len(bins)
-            bins.append([piece])
+            free, chosen, used = capacity, used, used + 1
+        assigned[piece] = chosen
         if free > size:
             insort(room, (free - size, chosen))
-    return bins
-
-
-def fitness(lengths: np.ndarray, bins: list[list[int]], capacity: int) -> tuple[int, float]:
-    """Fewer bins are better, then unevenly filled ones; the least value is the best packing."""
-    return len(bins), -float(sum((int(lengths[b].sum()) / capacity) ** 2 for b in bins))
-
-
-def cross(lengths: np.ndarray, one: list[list[int]], other: list[list[int]], capacity: int, rng: np.random.Generator) -> list[list[int]]:
-    """A child of two packings: whole well-filled bins of one, what they leave whole of the other,
-    and the displaced pieces placed best-fit from the longest down."""
-    full = [b for b in one if lengths[b].sum() >= 0.995 * capacity and rng.random() < 0.5]
-    taken = np.zeros(len(lengths), bool)
-    taken[[p for b in full for p in b]] = True
-    whole = [list(b) for b in other if not taken[b].any()]
-    displaced = [p for b in other if taken[b].any() for p in b if not taken[p]]
-    return best_fit(lengths, sorted(displaced, key=lambda p: -lengths[p]), [list(b) for b in full] + whole, capacity)
+    return assigned
 
 
-def as_bins(assigned: np.ndarray) -> list[list[int]]:
-    order = np.argsort(assigned, kind="stable")
-    return [b.tolist() for b in np.split(order, np.flatnonzero(np.diff(assigned[order])) + 1)]
+def fitness(lengths: np.ndarray, assigned: np.ndarray, capacity: int) -> tuple[int, float]:
+    """Fewer sequences are better, then unevenly filled ones; the least value is the best packing."""
+    filled = np.bincount(assigned, weights=lengths) / capacity
+    return len(filled), -float(filled @ filled)
 
 
-def as_assigned(bins: list[list[int]], n: int) -> np.ndarray:
-    assigned = np.empty(n, np.int64)
-    for number, pieces in enumerate(bins):
-        assigned[pieces] = number
-    return assigned
+def cross(lengths: np.ndarray, one: np.ndarray, other: np.ndarray, capacity: int, rng: np.random.Generator) -> np.ndarray:
+    """A child of two packings: whole well-filled sequences of one, what they leave whole of the
+    other, and the displaced pieces placed best-fit from the longest down."""
+    full = np.bincount(one, weights=lengths) >= 0.995 * capacity
+    taken = (full & (rng.random(len(full)) < 0.5))[one]
+    broken = (np.bincount(other, weights=taken) > 0)[other]
+    displaced = np.flatnonzero(broken & ~taken)
+    child = np.where(taken, one, other + len(full))
+    kept = np.ones(len(lengths), bool)
+    kept[displaced] = False
+    child[kept] = np.unique(child[kept], return_inverse=True)[1]
+    return best_fit(lengths, displaced[np.argsort(-lengths[displaced], kind="stable")], child, capacity)
 
 
 def evolve(lengths: np.ndarray, elites: list[np.ndarray], capacity: int, seed: int) -> np.ndarray:
     """One epoch of an island that starts from the given packings; its best packing."""
     rng, least = np.random.default_rng(seed), -(-int(lengths.sum()) // capacity)
-    population = [as_bins(e) for e in elites]
+    population = list(elites)
     while len(population) < POPULATION:  # newcomers: best fit in a slightly shuffled order
-        order = np.argsort(-lengths * rng.uniform(0.8, 1.2, len(lengths))).tolist()
-        population.append(best_fit(lengths, order, [], capacity))
-    scored = sorted(((fitness(lengths, b, capacity), i, b) for i, b in enumerate(population)), key=lambda x: x[:2])
+        order = np.argsort(-lengths * rng.uniform(0.8, 1.2, len(lengths)))
+        population.append(best_fit(lengths, order, np.zeros(len(lengths), np.int64), capacity))
+    scored = sorted(((fitness(lengths, p, capacity), i, p) for i, p in enumerate(population)), key=lambda x: x[:2])
     for number in range(CHILDREN):
         if scored[0][0][0] <= least:
             break
         one, other = rng.choice(len(scored), 2, replace=False)
         child = cross(lengths, scored[one][2], scored[other][2], capacity, rng)
         scored = sorted([*scored, (fitness(lengths, child, capacity), POPULATION + number, child)], key=lambda x: x[:2])[:POPULATION]
-    return as_assigned(scored[0][2], len(lengths))
+    return scored[0][2]
 
 
 def pack_pieces(pieces: DataFrame, length_col: str = "length", capacity: int = 2048) -> DataFrame:
@@ -123,7 +118,7 @@ def pack_pieces(pieces: DataFrame, length_col: str = "length", capacity: int = 2
         out = []
         for x in all_lengths:
             lengths = np.asarray(x, np.int64)
-            out.append(as_assigned(best_fit(lengths, np.argsort(-lengths, kind="stable").tolist(), [], capacity), len(lengths)))
+            out.append(best_fit(lengths, np.argsort(-lengths, kind="stable"), np.zeros(len(lengths), np.int64), capacity))
         return pd.Series(out)
 
     def epoch(all_lengths: pd.Series, elites: pd.Series, seeds: pd.Series) -> pd.Series:

@@ -18,14 +18,15 @@ from tokenizers import Tokenizer
 
 PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 WIDE_GAP = re.compile(r"\s\s|\0")
-MEMO_IDS = 4_000_000  # token ids remembered by a worker before it starts afresh
+MEMO_IDS = 8_000_000  # token ids remembered by a worker before it starts afresh
 
 
 def cut(text: str) -> list[str]:
     """A text's pieces as memo keys: a key starting with NUL is the rest of it, one starting with
     a line feed is itself, any other follows a space. Texts whose gaps are all single characters,
     most of them, are cut by the fast str.split."""
-    if WIDE_GAP.search(text):
+    plain = text.replace("\n", " ")
+    if "  " in plain or not plain.isprintable() and WIDE_GAP.search(text):
         return ["\0" + piece for piece in PIECE.findall(text)]
     keys = text.replace("\n", " \n").split(" ")
     keys[0] = "\0" + keys[0]
@@ -60,6 +61,7 @@ class PieceEncoder:
         self.tokenizer.encode_special_tokens = True  # a special token's name in a text is plain text
         self.model = self.tokenizer.model
         self.letters = LetterSpelling(self.tokenizer)
+        self.fold = str.lower if self.letters[ord("A")] == "a" else str  # of ASCII letters
         self.gap = spell(self.tokenizer, " a")[0].removesuffix(spell(self.tokenizer, "a")[0])
         self.marks = {mark: self.plain_ids(mark) for mark in ("", ".", ",", "\n")}
         self.forget()
@@ -80,11 +82,17 @@ class PieceEncoder:
         word = key[1:] if bare else key
         mark = word[-1:] if word[-1:] in (".", ",") else ""
         letters = word[:-1] if mark else word
-        if letters.isalpha() and unicodedata.is_normalized("NFC", letters):
-            unit = letters.translate(self.letters)
-            if "\0" not in unit:
+        if letters.isalpha():
+            plain = letters.isascii()
+            form = self.fold(letters) if plain else letters
+            lead = self.marks["\n"] if first == "\n" else []
+            known = self.number.get(form) if not (bare and self.gap) else None
+            if known is not None:
+                return lead + self.ids[self.ends[known] : self.ends[known + 1]].tolist() + self.marks[mark]
+            unit = form if plain else letters.translate(self.letters)
+            if plain or "\0" not in unit and unicodedata.is_normalized("NFC", letters):
                 found = [t.id for t in self.model.tokenize(unit if bare else self.gap + unit)]
-                return (self.marks["\n"] if first == "\n" else []) + found + self.marks[mark]
+                return lead + found + self.marks[mark]
         return self.plain_ids(word if first == "\0" else key if bare else " " + key)
 
     def learn(self, keys: list[str]) -> None:

@@ -191,8 +191,9 @@ def test_evolution_improves_on_best_fit():
     poor = np.arange(len(lengths))
     best = evolve(lengths, [poor], 20, seed=1)
     assert best.max() + 1 == -(-lengths.sum() // 20)
-    child = cross(lengths, [[i] for i in range(32)], [[i] for i in range(32)], 20, np.random.default_rng(1))
-    assert sorted(p for b in child for p in b) == list(range(32))
+    child = cross(lengths, best, poor, 20, np.random.default_rng(1))
+    assert np.bincount(child, weights=lengths).max() <= 20
+    assert set(child) == set(range(child.max() + 1))
 
 
 @pytest.mark.parametrize("rows", [1, 2, 5, 64, 65, 1000])
