@@ -49,11 +49,11 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
 
-    counts = [
-        F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind, *_ in KNOWN_FORMS
-    ]
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     known = F.filter("secrets", lambda s: s["rank"] < len(KNOWN_FORMS))
-    return found.select("doc_id", *counts, F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+    return found.select("doc_id", *[count(kind) for kind, *_ in KNOWN_FORMS], F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
 
 
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
