@@ -119,7 +119,7 @@ def one_hot_stages(categoricals: list[str], numerics: list[str], output: str = "
     indexer = StringIndexer(
         inputCols=filled, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"
     )
-    encoder = OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=not keep_unseen, handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=not keep_unseen)
     assembler = VectorAssembler(inputCols=numerics + encoded, outputCol=output, handleInvalid="keep")
     return [indexer, encoder, assembler]
 

@@ -9,8 +9,6 @@ new folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-import hashlib
-import json
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -27,7 +25,7 @@ from returnlens.operators import split as SP
 from returnlens.plans.model_prep import SEED, TEST_FRACTION, features_of, order_split_of, stratified_split_of
 from returnlens.plans.reports import graph_of
 from returnlens.schema import CATEGORICAL_FEATURES
-from returnlens.session import checkpoint_dir, run_folder
+from returnlens.session import run_folder
 from returnlens.sources.csv import read_csv, write_csv
 
 FIXED_SETTINGS = M.BoostedSettings(n_estimators=100, max_depth=5, learning_rate=0.1, subsample=1.0, colsample=1.0)
@@ -158,18 +156,6 @@ class SearchedModel:
     search: DataFrame
 
 
-def search_key(tables_dir: str, draws: int, folds: int, grid: dict) -> str:
-    """A name for one search over one input folder with one grid, seed and fold count."""
-    text = json.dumps([tables_dir.rstrip("/"), draws, folds, SEED, {k: list(v) for k, v in grid.items()}])
-    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def search_and_refit(
     spark: SparkSession,
     tables_dir: str,
@@ -177,23 +163,16 @@ def search_and_refit(
     folds: int = 3,
     parallelism: int | None = None,
     grid: dict = M.SEARCH_GRID,
+    model_folder: str | None = None,
 ) -> SearchedModel:
     """Random search over the boosted grid by k-fold exact AUC on the training lines, then the
     best setting refit on all training lines and stored with its encodings.
 
-    The search is the expensive step (draws x folds boosted fits), so its result is stored under
-    a name derived from the input folder and the search settings, in the shared checkpoint
-    folder; a later job over the same input (scoring, importances, publication) loads the stored
-    model instead of searching again. A folder without its completion marker (a run that
-    stopped) is never reused.
+    The search is the expensive step (draws x folds boosted fits): pass a new model_folder to keep
+    its model, and score with score_orders() from there, in this or any later session.
     """
     ts = training_set(stratified_split_of(spark, tables_dir))
-    folder = f"{checkpoint_dir(spark).rstrip('/')}/return-model-{search_key(tables_dir, draws, folds, grid)}"
-    if _exists(spark, f"{folder}/_COMPLETE"):
-        stored = PipelineModel.load(f"{folder}/model")
-        return SearchedModel(folder, ts, stored.stages[-1], spark.read.parquet(f"{folder}/search"))
-    if _exists(spark, folder):
-        folder = run_folder(spark, "return-model")
+    folder = model_folder or run_folder(spark, "return-model")
     if parallelism is None:
         # Concurrent fits keep the cores busy while each fit runs its many small per-tree jobs;
         # every fit holds its growing ensemble in the driver, which bounds how many run at once.
@@ -213,7 +192,6 @@ def search_and_refit(
     table.write.parquet(f"{folder}/search")
     model = M.boosted_classifier(settings[best - 1], "weight", SEED).fit(ts.train)
     store_model(folder, ts, model)
-    spark.createDataFrame([(best,)], "best_draw int").write.parquet(f"{folder}/_COMPLETE")
     return SearchedModel(folder, ts, model, spark.read.parquet(f"{folder}/search"))
 
 
@@ -286,6 +264,29 @@ def score_all_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_orders(spark, tables_dir, search_and_refit(spark, tables_dir).folder)
 
 
+def fit_fixed_boosted(spark: SparkSession, tables_dir: str, model_folder: str) -> tuple[TrainingSet, object]:
+    """Fit the boosted trees with fixed settings on the stratified training side and store them with
+    their encodings in a new folder."""
+    ts = training_set(stratified_split_of(spark, tables_dir))
+    model = M.boosted_classifier(FIXED_SETTINGS, "weight", SEED).fit(ts.train)
+    store_model(model_folder, ts, model)
+    return ts, model
+
+
+def boosted_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most important features of the boosted model with fixed settings, named."""
+    ts, model = fit_fixed_boosted(spark, tables_dir, run_folder(spark, "boosted-model"))
+    return spark.createDataFrame(M.top_importances(model, ts.slot_names(), 10), IMPORTANCE_SCHEMA)
+
+
+def score_orders_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the boosted model with fixed settings, load it back and publish one prediction per
+    order."""
+    folder = run_folder(spark, "boosted-model")
+    fit_fixed_boosted(spark, tables_dir, folder)
+    return score_orders(spark, tables_dir, folder)
+
+
 SMOTE_NUMERIC = ["sales", "quantity", "discount", "profit", "ship_delay_days", "unit_price"]
 
 
