@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from returnlens.functions.joins import join_small
+from returnlens.functions.ordering import running_totals
 from returnlens.functions.parsing import days_between
 from returnlens.operators.clean import with_clean_orders
 from returnlens.operators.graph import OrderGraph, with_graph
@@ -310,3 +311,48 @@ PRODUCT_RETURN_STATS_SQL = with_clean_orders(
 APPROX_DISTINCT_CUSTOMERS_BY_REGION_SQL = with_clean_orders(
     "SELECT region, count(DISTINCT customer_id) AS customers FROM clean_orders GROUP BY region"
 )
+
+
+def repeat_customers_by_segment(clean: DataFrame, graph: OrderGraph) -> DataFrame:
+    """Per customer segment and region text, the customers with lines there, those with more than
+    one order there, and their share."""
+    per_customer = clean.groupBy(F.col("customer_id").alias("id"), "region").agg(
+        (F.min("order_id") != F.max("order_id")).alias("repeats")
+    )
+    return (
+        per_customer.join(graph.customers.select("id", "segment"), "id")
+        .groupBy("segment", "region")
+        .agg(F.count(F.lit(1)).alias("customers"), F.count_if("repeats").alias("repeat_customers"))
+        .withColumn("repeat_share", F.col("repeat_customers") / F.col("customers"))
+    )
+
+
+def return_rate_by_ship_mode_and_delay(graph: OrderGraph) -> DataFrame:
+    """Share of orders returned per ship mode and bucket of the shipping delay in days."""
+    delay = order_delay(graph.orders)
+    bucket = (
+        F.when(delay.isNull(), "unknown").when(delay < 0, "before order").when(delay <= 3, "0-3").when(delay <= 7, "4-7").otherwise("8+")
+    )
+    return (
+        graph.orders.groupBy("ship_mode", bucket.alias("delay_bucket"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.count_if("returned").alias("returned_orders"))
+        .withColumn("return_rate", F.col("returned_orders") / F.col("orders"))
+    )
+
+
+def with_rank(df: DataFrame, value: str, digits: int, name: str) -> DataFrame:
+    """df with 1 + the number of rows whose rounded value is greater; equal values share a rank."""
+    rounded = df.withColumn("_value", F.round(value, digits))
+    counts = rounded.groupBy("_value").agg(F.count(F.lit(1)).alias("n"))
+    ranks = running_totals(counts, "_value", ["n"], descending=True)
+    return rounded.join(ranks.select("_value", (F.col("cum_n") - F.col("n") + 1).alias(name)), "_value").drop("_value")
+
+
+def pagerank_vs_sales_rank(graph: OrderGraph, scores: DataFrame) -> DataFrame:
+    """Each product's rank by PageRank score next to its rank by total sales; scores holds
+    (product_id, pr_score)."""
+    sales = graph.contains.groupBy(F.col("dst").alias("product_id")).agg(F.sum("sales").alias("s"))
+    both = scores.join(sales, "product_id", "left").select("product_id", "pr_score", F.coalesce("s", F.lit(0.0)).alias("total_sales"))
+    ranked = with_rank(with_rank(both, "pr_score", 6, "pagerank_rank"), "total_sales", 2, "sales_rank")
+    gap = (F.col("sales_rank") - F.col("pagerank_rank")).alias("rank_gap")
+    return ranked.select("product_id", "pr_score", "total_sales", "pagerank_rank", "sales_rank", gap)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnlens.operators import algorithms as A
+from returnlens.operators import explore as E
 from returnlens.operators.explore import rank_top
 from returnlens.operators.graph import OrderGraph, with_graph
 from returnlens.plans.reports import graph_of
@@ -164,3 +165,8 @@ MODULARITY_BY_SUB_CATEGORY_SQL = with_graph(
     "(SELECT count(DISTINCT c) FROM comm) AS communities) "
     "SELECT CASE WHEN m > 0 THEN l / m - d2 / (4 * m * m) END AS modularity, communities, m AS total_weight FROM s"
 ).replace("\n, co_purchase", ", co_purchase")
+
+
+def product_pagerank_vs_sales_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the graph score adds information beyond sales: both ranks of every product."""
+    return E.pagerank_vs_sales_rank(graph_of(spark, tables_dir), pagerank_products_sales(spark, tables_dir))

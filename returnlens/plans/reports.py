@@ -244,3 +244,11 @@ def sample_order_lines(spark: SparkSession, tables_dir: str, fraction: float = 0
     return C.sample_clean_lines(
         read_order_lines(spark, tables_dir), read_order_returns(spark, tables_dir), fraction, seed
     )
+
+
+def repeat_customers_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.repeat_customers_by_segment(cleaned(spark, tables_dir), graph_of(spark, tables_dir))
+
+
+def return_rate_by_ship_mode_and_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.return_rate_by_ship_mode_and_delay(graph_of(spark, tables_dir))
