@@ -28,57 +28,52 @@ ROW_IDS = 1 << 20  # ids after which a file row ends with the document
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words of all blocks in a row and the number of words of each block."""
-    n = len(ids)
-    blocks = -(-n // BLOCK)
-    if not n:
+    blocks = -(-len(ids) // BLOCK)
+    if not blocks:
         return np.empty(0, np.uint64), np.empty(0, np.int32)
-    ids = ids.astype(np.uint64)
-    ends = np.minimum((np.arange(n) // BLOCK + 1) * BLOCK, n)
-    selector = np.full(n, len(COUNTS) - 1, np.uint8)  # widest form for a word that starts at each place
+    width = BLOCK + COUNTS[0]  # a word may reach past its block's end, where zeros stand
+    padded = np.zeros((blocks, width), np.uint64)
+    padded[:, :BLOCK] = np.pad(ids, (0, blocks * BLOCK - len(ids))).reshape(blocks, BLOCK)
+    needed = np.zeros(padded.shape, np.uint8)  # narrowest form that holds the ids from here on
+    for bits in WIDTHS[:-1]:
+        needed += padded >= 1 << bits
+    selector = np.full(padded.shape, len(COUNTS) - 1, np.uint8)  # of a word that starts here
     for s in range(len(COUNTS) - 2, -1, -1):
-        wide = np.concatenate([[0], np.cumsum(ids >> np.uint64(WIDTHS[s]) != 0, dtype=np.int32)])
-        until = np.minimum(np.arange(COUNTS[s], n + COUNTS[s]), ends)
-        fits = wide[until] == wide[:-1]
-        if not fits.any():
-            break  # narrower forms need longer runs of smaller ids
-        selector[fits] = s
-    at, limit = np.arange(blocks) * BLOCK, np.minimum(np.arange(1, blocks + 1) * BLOCK, n)
-    starts, of_block = [], []
-    open_blocks = np.arange(blocks)
-    while len(open_blocks):  # the next word of every block that has one
-        starts.append(at[open_blocks])
-        of_block.append(open_blocks)
-        at[open_blocks] += COUNTS[selector[at[open_blocks]]]
-        open_blocks = open_blocks[at[open_blocks] < limit[open_blocks]]
+        more = COUNTS[s] - COUNTS[s + 1]
+        needed[:, :-more] = np.maximum(needed[:, :-more], needed[:, more:])
+        selector[needed <= s] = s
+    padded, selector = padded.ravel(), selector.ravel()
+    at = np.arange(blocks) * width
+    limit = at + np.minimum(BLOCK, len(ids) - np.arange(blocks) * BLOCK)
+    starts = []
+    while len(at):  # the next word of every block that has one
+        starts.append(at)
+        at = at + COUNTS[selector[at]]
+        at, limit = at[at < limit], limit[at < limit]
     start = np.sort(np.concatenate(starts))
     chosen = selector[start]
     words = chosen.astype(np.uint64) << np.uint64(60)
     for s in np.unique(chosen):
         own = np.flatnonzero(chosen == s)
         for k in range(COUNTS[s]):
-            place = start[own] + k
-            inside = place < ends[start[own]]
-            words[own[inside]] |= ids[place[inside]] << np.uint64(k * WIDTHS[s])
-    return words, np.bincount(np.concatenate(of_block), minlength=blocks).astype(np.int32)
+            words[own] |= padded[start[own] + k] << np.uint64(k * WIDTHS[s])
+    return words, np.bincount(start // width, minlength=blocks).astype(np.int32)
 
 
 def unpack(words: np.ndarray, block_words: np.ndarray, n: int) -> np.ndarray:
     """The n ids that pack() was given, as unsigned 32-bit numbers."""
-    out = np.empty(n, np.uint32)
+    width = BLOCK + COUNTS[0]
+    out = np.empty(len(block_words) * width, np.uint32)
     chosen = (words >> np.uint64(60)).astype(np.int64)
-    counts = COUNTS[chosen]
-    block = np.repeat(np.arange(len(block_words)), block_words)
-    before = np.cumsum(counts) - counts
-    first = (np.cumsum(block_words) - block_words)[block] if len(words) else block
-    start = block * BLOCK + before - before[first]
-    ends = np.minimum((block + 1) * BLOCK, n)
+    before = np.cumsum(COUNTS[chosen]) - COUNTS[chosen]
+    first = np.cumsum(block_words) - block_words
+    start = before + np.repeat(np.arange(len(block_words)) * width - before[first], block_words)
     for s in np.unique(chosen):
         own = np.flatnonzero(chosen == s)
         mask = np.uint64((1 << int(WIDTHS[s])) - 1)
         for k in range(COUNTS[s]):
-            inside = own[start[own] + k < ends[own]]
-            out[start[inside] + k] = words[inside] >> np.uint64(k * WIDTHS[s]) & mask
-    return out
+            out[start[own] + k] = words[own] >> np.uint64(k * WIDTHS[s]) & mask
+    return out.reshape(-1, width)[:, :BLOCK].ravel()[:n]
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = 0) -> None:

@@ -12,13 +12,14 @@ from __future__ import annotations
 import os
 import re
 import unicodedata
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
 
 PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 WIDE_GAP = re.compile(r"\s\s|\0")
-MEMO_IDS = 8_000_000  # token ids remembered by a worker before it starts afresh
+MEMO_PIECES = 2_500_000  # pieces remembered by a worker before it starts afresh
 
 
 def cut(text: str) -> list[str]:
@@ -52,8 +53,9 @@ def spell(tokenizer: Tokenizer, text: str) -> list[str]:
     return [unit for unit, _ in tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
 
 
-class PieceEncoder:
-    """Encodes whole texts with one tokenizer, remembering pieces already seen."""
+class PieceEncoder(dict):
+    """Encodes whole texts with one tokenizer, remembering the ids of pieces already seen as bytes
+    of unsigned 32-bit numbers."""
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
@@ -64,17 +66,15 @@ class PieceEncoder:
         self.fold = str.lower if self.letters[ord("A")] == "a" else str  # of ASCII letters
         self.gap = spell(self.tokenizer, " a")[0].removesuffix(spell(self.tokenizer, "a")[0])
         self.marks = {mark: self.plain_ids(mark) for mark in ("", ".", ",", "\n")}
-        self.forget()
 
-    def plain_ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def plain_ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def forget(self) -> None:
-        self.number: dict[str, int] = {}
-        self.ids = np.empty(1 << 16, np.uint32)
-        self.ends = np.zeros(1 << 14, np.int64)
+    def __missing__(self, key: str) -> bytes:
+        self[key] = ids = self.piece_ids(key)
+        return ids
 
-    def piece_ids(self, key: str) -> list[int]:
+    def piece_ids(self, key: str) -> bytes:
         """The ids of one piece. A word of letters, alone or before a full stop or comma, goes
         straight to the tokenizer's model; anything else takes the tokenizer's whole way."""
         first = key[:1]
@@ -85,42 +85,21 @@ class PieceEncoder:
         if letters.isalpha():
             plain = letters.isascii()
             form = self.fold(letters) if plain else letters
-            lead = self.marks["\n"] if first == "\n" else []
-            known = self.number.get(form) if not (bare and self.gap) else None
+            lead = self.marks["\n"] if first == "\n" else b""
+            known = self.get(form) if not (bare and self.gap) else None
             if known is not None:
-                return lead + self.ids[self.ends[known] : self.ends[known + 1]].tolist() + self.marks[mark]
+                return lead + known + self.marks[mark]
             unit = form if plain else letters.translate(self.letters)
             if plain or "\0" not in unit and unicodedata.is_normalized("NFC", letters):
-                found = [t.id for t in self.model.tokenize(unit if bare else self.gap + unit)]
-                return lead + found + self.marks[mark]
+                found = array("I", [t.id for t in self.model.tokenize(unit if bare else self.gap + unit)])
+                return lead + found.tobytes() + self.marks[mark]
         return self.plain_ids(word if first == "\0" else key if bare else " " + key)
 
-    def learn(self, keys: list[str]) -> None:
-        """Append the ids of unseen pieces to the memo."""
-        known, used = len(self.number), int(self.ends[len(self.number)])
-        encoded = [self.piece_ids(key) for key in keys]
-        ends = used + np.cumsum([len(x) for x in encoded])
-        while known + len(keys) >= len(self.ends):
-            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        while ends[-1] > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-        self.ends[known + 1 : known + 1 + len(keys)] = ends
-        self.ids[used : ends[-1]] = [i for x in encoded for i in x]
-        self.number.update(zip(keys, range(known, known + len(keys)), strict=True))
-
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a whole text as uint32; a null text has none."""
-        keys = cut(text or "")
-        if self.ends[len(self.number)] > MEMO_IDS:
-            self.forget()
-        numbers = list(map(self.number.get, keys))
-        if None in numbers:
-            self.learn(list({k: None for k, n in zip(keys, numbers, strict=True) if n is None}))
-            numbers = list(map(self.number.__getitem__, keys))
-        at = np.array(numbers)
-        starts, counts = self.ends[at], self.ends[at + 1] - self.ends[at]
-        before = np.cumsum(counts) - counts
-        return self.ids[np.repeat(starts - before, counts) + np.arange(int(counts.sum()))]
+        if len(self) > MEMO_PIECES:
+            self.clear()
+        return np.frombuffer(b"".join(map(self.__getitem__, cut(text or ""))), np.uint32)
 
 
 _encoders: dict[str, PieceEncoder] = {}
