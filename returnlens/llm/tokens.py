@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 WIDE_GAP = re.compile(r"\s\s|\0")
-MEMO_PIECES = 2_500_000  # pieces remembered by a worker before it starts afresh
+MEMO_PIECES = 1_000_000  # pieces remembered by a worker before it starts afresh
 
 
 def cut(text: str) -> list[str]:
