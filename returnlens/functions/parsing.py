@@ -28,6 +28,22 @@ def parse_number(col: Column) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
+# Digits in groups of three, as in 1,204.50.
+GROUPED_NUMBER_PATTERN = r"^[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?$"
+
+
+def recover_number(col: Column, percent: bool = False) -> Column:
+    """The number behind text that parse_number can't read: one with thousands commas or, with
+    percent, one directly followed by a percent sign. Null where the meaning isn't clear."""
+    text = strip_whitespace(col)
+    found = F.when(text.rlike(GROUPED_NUMBER_PATTERN), F.regexp_replace(text, ",", "").try_cast("double"))
+    if percent:
+        number = F.regexp_replace(text, "%$", "")
+        plain = text.endswith("%") & number.rlike(NUMBER_PATTERN)
+        found = F.coalesce(found, F.when(plain, number.try_cast("double") / 100))
+    return found
+
+
 def parse_date(col: Column) -> Column:
     """Text in M/D/YYYY or YYYY-MM-DD naming a real calendar date, else null."""
     return (

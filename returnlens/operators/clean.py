@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from returnlens.functions.parsing import parse_date, parse_number
+from returnlens.functions.parsing import parse_date, parse_number, recover_number
 from returnlens.schema import (
     CLEAN_COLUMNS,
     DATE_COLUMNS,
@@ -92,6 +92,41 @@ def clean_orders(lines: DataFrame, returns: DataFrame) -> DataFrame:
     return attach_returns(kept, returns_per_order(returns)).select(*CLEAN_COLUMNS)
 
 
+def recovered_amount(field: str):
+    """The amount behind an amount column's text that cleaning reads as null, if that is clear."""
+    return recover_number(F.col(field), percent=field == "discount")
+
+
+def unread_amounts(kept: DataFrame) -> DataFrame:
+    """Per amount column and text that cleaning reads as null: the lines that hold it and the
+    recovered amount, null where the text stays unreadable. kept: distinct_keyed_lines()."""
+    fields = [
+        F.struct(
+            F.lit(c).alias("field"),
+            F.when(parse_number(F.col(c)).isNull(), F.col(c)).alias("raw_text"),
+            recovered_amount(c).alias("amount"),
+        )
+        for c in NUMERIC_COLUMNS
+    ]
+    unread = kept.select(F.inline(F.array(*fields))).where("raw_text is not null")
+    return unread.groupBy("field", "raw_text").agg(F.count(F.lit(1)).alias("lines"), F.first("amount").alias("amount"))
+
+
+def lines_with_unread_amounts(kept: DataFrame) -> DataFrame:
+    """Raw lines with at least one amount text that neither cleaning nor recovery can read."""
+    unread = F.lit(False)
+    for c in NUMERIC_COLUMNS:
+        unread = unread | (F.col(c).isNotNull() & parse_number(F.col(c)).isNull() & recovered_amount(c).isNull())
+    return kept.where(unread)
+
+
+def recover_clean_orders(kept: DataFrame, returns: DataFrame) -> DataFrame:
+    """The cleaned line table with recovered amounts in place of their nulls."""
+    amounts = {c: F.coalesce(parse_number(F.col(c)), recovered_amount(c)) for c in NUMERIC_COLUMNS}
+    typed = kept.withColumns({c: parse_date(F.col(c)) for c in DATE_COLUMNS} | amounts)
+    return attach_returns(typed, returns_per_order(returns)).select(*CLEAN_COLUMNS)
+
+
 def sample_clean_lines(lines: DataFrame, returns: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Bernoulli sample of the cleaned lines: a line is kept when a seeded 64-bit hash of its whole
     raw row (loaded_at included, so every kept raw row is distinct) falls below fraction. The
@@ -136,6 +171,25 @@ def _sql_clean_select(source: str) -> str:
     return ", ".join(cols) + f" FROM {source}"
 
 
+_KEPT = """kept AS (
+  SELECT DISTINCT * FROM order_lines
+  WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
+)"""
+
+
+def _sql_recovered(c: str) -> str:
+    stripped = f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
+    grouped = f"WHEN regexp_full_match({stripped}, '[+-]?[0-9]{{1,3}}(,[0-9]{{3}})+([.][0-9]*)?') THEN CAST(replace({stripped}, ',', '') AS DOUBLE)"
+    percent = f" WHEN regexp_full_match({stripped}, '{_NUMBER}%') THEN CAST(rtrim({stripped}, '%') AS DOUBLE) / 100"
+    return f"CASE {grouped}{percent if c == 'discount' else ''} END"
+
+
+RECOVER_UNREAD_AMOUNTS_SQL = f"WITH {_KEPT}\n" + " UNION ALL ".join(
+    f"SELECT '{c}' AS field, {c} AS raw_text, count(*) AS lines, any_value({_sql_recovered(c)}) AS amount "
+    f"FROM kept WHERE {c} IS NOT NULL AND ({_sql_number(c)}) IS NULL GROUP BY {c}"
+    for c in NUMERIC_COLUMNS
+)
+
 PARSE_ORDER_FIELDS_SQL = (
     "SELECT order_id, customer_id, product_id, loaded_at, "
     + ", ".join(
@@ -151,10 +205,7 @@ RETURNS_PER_ORDER_SQL = (
 )
 
 CLEAN_ORDERS_SQL = f"""
-WITH kept AS (
-  SELECT DISTINCT * FROM order_lines
-  WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
-), parsed AS (
+WITH {_KEPT}, parsed AS (
   SELECT {_sql_clean_select('kept')}
 ), counts AS ({RETURNS_PER_ORDER_SQL})
 SELECT p.*, CAST(coalesce(c.returned_count, 0) AS BIGINT) AS returned_count

@@ -16,6 +16,7 @@ from returnlens.plans import graph_jobs as GJ
 REPORT_SQL = {
     "clean_orders": C.CLEAN_ORDERS_SQL,
     "export_clean_csv": C.CLEAN_ORDERS_SQL,
+    "recover_unread_amounts": C.RECOVER_UNREAD_AMOUNTS_SQL,
     "parse_order_fields": C.PARSE_ORDER_FIELDS_SQL,
     "dedupe_order_lines": C.DEDUPE_ORDER_LINES_SQL,
     "returns_per_order": C.RETURNS_PER_ORDER_SQL,

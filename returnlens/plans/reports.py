@@ -14,9 +14,9 @@ from returnlens.operators import clean as C
 from returnlens.operators import explore as E
 from returnlens.operators import graph as G
 from returnlens.operators import validate as V
-from returnlens.schema import CLEAN_ORDERS
+from returnlens.schema import CLEAN_ORDERS, ORDER_EXPORT_HEADERS, RETURN_EXPORT_HEADERS
 from returnlens.session import run_folder
-from returnlens.sources.csv import read_csv, write_csv
+from returnlens.sources.csv import read_csv, read_export, write_csv
 from returnlens.sources.tables import read_order_lines, read_order_returns, read_people
 
 
@@ -38,6 +38,27 @@ def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def clean_headed_export(spark: SparkSession, orders: str, returns: str, output: str) -> DataFrame:
+    """Clean the order and return exports as they come, headed CSV files with their original column
+    names, and write orders_clean as headed CSV to the new folder output; returns what it holds."""
+    lines = read_export(spark, orders, ORDER_EXPORT_HEADERS)
+    write_csv(C.clean_orders(lines, read_export(spark, returns, RETURN_EXPORT_HEADERS)), output)
+    return read_csv(spark, output, CLEAN_ORDERS)
+
+
+def recover_unread_amounts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Report every amount text that cleaning can't read, with the amount it stands for if that is
+    clear. Stores the cleaned table with recovered amounts as orders_clean and the raw lines with an
+    amount that stays unreadable as unread_lines, in output or a new folder."""
+    folder = output or run_folder(spark, "recovered")
+    kept = C.distinct_keyed_lines(read_order_lines(spark, tables_dir))
+    kept.write.parquet(f"{folder}/kept_lines")
+    lines = spark.read.parquet(f"{folder}/kept_lines")
+    C.recover_clean_orders(lines, read_order_returns(spark, tables_dir)).write.parquet(f"{folder}/orders_clean")
+    C.lines_with_unread_amounts(lines).write.parquet(f"{folder}/unread_lines")
+    return C.unread_amounts(lines)
+
+
 def parse_order_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.parse_order_fields(read_order_lines(spark, tables_dir))
 

@@ -29,6 +29,32 @@ RAW_TEXT_COLUMNS = [
 ]
 RAW_COLUMNS = RAW_TEXT_COLUMNS + ["loaded_at"]
 
+# Headers of the order and return exports, with the column each one becomes.
+ORDER_EXPORT_HEADERS = {
+    "Order ID": "order_id",
+    "Order Date": "order_date",
+    "Ship Date": "ship_date",
+    "Ship Mode": "ship_mode",
+    "Customer ID": "customer_id",
+    "Customer Name": "customer_name",
+    "Customer Segment": "customer_segment",
+    "Country/Region": "country_region",
+    "City": "city",
+    "State/Province": "state_province",
+    "Postal Code": "postal_code",
+    "Region": "region",
+    "Product ID": "product_id",
+    "Product Name": "product_name",
+    "Category": "category",
+    "Sub-Category": "sub_category",
+    "Sales": "sales",
+    "Quantity": "quantity",
+    "Discount": "discount",
+    "Profit": "profit",
+    "Loaded At": "loaded_at",
+}
+RETURN_EXPORT_HEADERS = {"Returned": "returned", "Order ID": "order_id"}
+
 KEY_COLUMNS = ["order_id", "customer_id", "product_id"]
 DATE_COLUMNS = ["order_date", "ship_date"]
 NUMERIC_COLUMNS = ["sales", "quantity", "discount", "profit"]
