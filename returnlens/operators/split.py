@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from returnlens.functions.joins import join_small
+from returnlens.session import stored
 
 _UNIT = float(1 << 53)
 
@@ -43,20 +43,19 @@ def split_by_group(df: DataFrame, group: str, test_fraction: float = 0.2, seed:
 
 
 def split_stratified(
-    df: DataFrame, label: str, test_fraction: float = 0.2, seed: int = 42, buckets: int = 1 << 20
+    df: DataFrame, label: str, test_fraction: float = 0.2, seed: int = 42, buckets: int = 1 << 20, out: str = "is_test"
 ) -> DataFrame:
     """Per label value with n rows, exactly round(test_fraction * n) rows are test.
 
-    Rows are ordered by their hash. Hash buckets are counted per label (a table of at most
+    Rows are ordered by their hash and stored with it once, so that df is computed only once. Hash buckets are counted per label (a table of at most
     labels x buckets rows), prefix sums over those counts find the bucket where the test quota
     ends, and only the rows of that one bucket are ranked individually.
     """
     cols = df.columns
     numbered = with_copy_number(df)
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], F.col("_copy"))
-    keyed = numbered.withColumn("_h", h).withColumn(
-        "_b", F.floor(unit_hash(seed, F.col("_h")) * F.lit(buckets)).cast("long")
-    )
+    bucket = F.floor(unit_hash(seed, F.col("_h")) * F.lit(buckets)).cast("long")
+    keyed = stored(numbered.withColumn("_h", h).withColumn("_b", bucket), "split")
     counts = keyed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
     per_label = Window.partitionBy(label).orderBy("_b")
     cum = counts.select(
@@ -70,11 +69,13 @@ def split_stratified(
         label, F.col("_b").alias("_cut"), (F.col("_quota") - (F.col("_cum") - F.col("_n"))).alias("_need")
     )
     # One row per label value with a positive quota; labels without one stay all train.
-    with_cut = join_small(keyed, cut, label, "left", max_rows=10_000)
-    decided = with_cut.filter(F.col("_cut").isNull() | (F.col("_b") != F.col("_cut"))).select(
-        *cols, (F.col("_cut").isNotNull() & (F.col("_b") < F.col("_cut"))).alias("is_test")
+    cuts = cut.collect()
+    cut_at, need = (
+        F.coalesce(F.lit(None).cast("long"), *[F.when(F.col(label).eqNullSafe(F.lit(r[label])), F.lit(r[c])) for r in cuts])
+        for c in ("_cut", "_need")
     )
-    edge = with_cut.filter(F.col("_b") == F.col("_cut"))
+    outside = F.coalesce(F.col("_b") != cut_at, F.lit(True))
+    decided = keyed.filter(outside).select(*cols, F.coalesce(F.col("_b") < cut_at, F.lit(False)).alias(out))
     inside = Window.partitionBy(label).orderBy("_h", *cols, "_copy")
-    ranked = edge.select(*cols, (F.row_number().over(inside) <= F.col("_need")).alias("is_test"))
+    ranked = keyed.filter(~outside).select(*cols, (F.row_number().over(inside) <= need).alias(out))
     return decided.unionByName(ranked)

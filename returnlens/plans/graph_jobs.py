@@ -11,7 +11,7 @@ from returnlens.operators import algorithms as A
 from returnlens.operators import explore as E
 from returnlens.operators.explore import rank_top
 from returnlens.operators.graph import OrderGraph, with_graph
-from returnlens.plans.reports import graph_of
+from returnlens.plans.reports import cleaned, graph_of
 from returnlens.session import run_folder
 
 
@@ -37,6 +37,15 @@ def top_co_purchase_pairs(spark: SparkSession, tables_dir: str, n: int = 20) ->
     )
 
 
+def recommend_products(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The n products for each customer that are bought most often with what the customer owns."""
+    path = f"{run_folder(spark, 'recommendations')}/clean"
+    cleaned(spark, tables_dir).select("order_id", "customer_id", "product_id").distinct().write.parquet(path)
+    lines = spark.read.parquet(path)
+    pairs = A.co_purchase_pairs(lines.select(F.col("order_id").alias("src"), F.col("product_id").alias("dst")))
+    return A.recommend(lines.select("customer_id", "product_id").distinct(), pairs, n)
+
+
 def co_purchase_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     graph = graph_of(spark, tables_dir)
     comps = A.connected_components(graph.products.select("id"), co_purchase_graph(graph))
@@ -147,6 +156,15 @@ _PAIRS = (
 
 CO_PURCHASE_PAIRS_SQL = with_graph(f", {_PAIRS} SELECT * FROM co_purchase").replace("\n, co_purchase", ", co_purchase")
 
+RECOMMEND_PRODUCTS_SQL = with_graph(
+    f", {_PAIRS}, owned AS (SELECT DISTINCT customer_id, product_id FROM clean_orders), "
+    "links AS (SELECT src, dst, weight FROM co_purchase UNION ALL SELECT dst, src, weight FROM co_purchase), "
+    "scores AS (SELECT customer_id, dst AS product_id, CAST(sum(weight) AS BIGINT) AS score "
+    "FROM owned JOIN links ON product_id = src GROUP BY ALL) "
+    "SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS INTEGER) AS rank, "
+    "product_id, score FROM scores ANTI JOIN owned USING (customer_id, product_id) QUALIFY rank <= 5"
+).replace("\n, co_purchase", ", co_purchase")
+
 TOP_CO_PURCHASE_PAIRS_SQL = with_graph(
     f", {_PAIRS} SELECT CAST(row_number() OVER (ORDER BY weight DESC, src, dst) AS INTEGER) AS rank, "
     "c.src, s.name AS src_name, c.dst, d.name AS dst_name, c.weight FROM co_purchase c "

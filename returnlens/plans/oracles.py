@@ -53,6 +53,7 @@ REPORT_SQL = {
 
 GRAPH_JOB_SQL = {
     "co_purchase_pairs": GJ.CO_PURCHASE_PAIRS_SQL,
+    "recommend_products": GJ.RECOMMEND_PRODUCTS_SQL,
     "top_co_purchase_pairs": GJ.TOP_CO_PURCHASE_PAIRS_SQL,
     "modularity_by_sub_category": GJ.MODULARITY_BY_SUB_CATEGORY_SQL,
 }

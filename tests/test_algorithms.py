@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from returnlens.functions.joins import join_in_blocks
 from returnlens.operators import algorithms as A
 from returnlens.operators import evaluate as EV
 
@@ -160,3 +161,20 @@ def test_top_communities_ties_by_name(spark):
     rows = [("1", "b"), ("2", "b"), ("3", "a"), ("4", "a"), ("5", "c")]
     got = A.top_communities(spark.createDataFrame(rows, "id string, community string"), 2).collect()
     assert [(r["rank"], r["community"], r["size"]) for r in got] == [(1, "a", 2), (2, "b", 2)]
+
+
+def test_pagerank_is_the_same_with_split_nodes(spark):
+    rng = random.Random(5)
+    edges = [(f"n{a}", f"n{b}", float(rng.randint(1, 9))) for a in range(30) for b in range(30) if a != b and (a == 0 or b == 0 or rng.random() < 0.1)]
+    nodes = [(f"n{i}",) for i in range(30)]
+    frames = spark.createDataFrame(nodes, "id string"), spark.createDataFrame(edges, "src string, dst string, weight double")
+    whole = {r["id"]: r["pr_score"] for r in A.pagerank(*frames, iterations=6).collect()}
+    split = {r["id"]: r["pr_score"] for r in A.pagerank(*frames, iterations=6, part_edges=4).collect()}
+    assert split == pytest.approx(whole)
+
+
+def test_join_in_blocks_equals_a_plain_join(spark):
+    left = spark.range(200).selectExpr("if(id < 150, 0, id % 7) as k", "id as a")
+    right = spark.range(90).selectExpr("if(id < 60, 0, id % 9) as k", "id as b")
+    found = join_in_blocks(left, right, "k", block_rows=11)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, left.join(right, "k").collect()))
