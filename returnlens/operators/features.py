@@ -74,29 +74,40 @@ def apply_encoding(
     label: str = "returned_flag",
     leave_one_out: bool = False,
     train_col: str = "is_test",
+    leave_order_out: bool = False,
 ) -> DataFrame:
     """Attach cust_ret_rate, cust_order_cnt and prod_ret_rate; keys unseen in training get 0.
 
     With leave_one_out, a training row's own label is taken out of its customer's and product's
-    statistics (rate (sum - y) / (n - 1), count n - 1, rate 0 when n - 1 is 0). Joins are left
+    statistics (rate (sum - y) / (n - 1), count n - 1, rate 0 when n - 1 is 0); with leave_order_out,
+    all training rows of its order are. Joins are left
     joins on keys whose statistics tables grow with customers and products; adaptive execution
     broadcasts them when small and splits a hot customer otherwise.
     """
     joined = df.join(cust, "customer_id", "left").join(prod, "product_id", "left")
-    y = F.col(label).cast("double")
-    own = F.when(~F.col(train_col), F.lit(1)).otherwise(F.lit(0)) if leave_one_out else F.lit(0)
-    own_y = F.when(own == 1, y).otherwise(F.lit(0.0))
-
-    def rate(s: str, n: str):
-        num = F.col(s) - own_y
-        den = F.col(n) - own
+    train = ~F.col(train_col)
+    for name, key in (("cust", "customer_id"), ("prod", "product_id")):
+        if leave_order_out:
+            own = df.filter(train).groupBy("order_id", key).agg(
+                F.sum(label).cast("double").alias(f"{name}_own_sum"), F.count(F.lit(1)).alias(f"{name}_own_n")
+            )
+            joined = joined.join(own, ["order_id", key], "left").fillna(0, [f"{name}_own_sum", f"{name}_own_n"])
+        else:
+            own = train if leave_one_out else F.lit(False)
+            own_sum = F.when(own, F.col(label).cast("double")).otherwise(0.0)
+            joined = joined.withColumns({f"{name}_own_sum": own_sum, f"{name}_own_n": own.cast("int")})
+
+    def rate(name: str):
+        s, n = f"{name}_sum", f"{name}_n"
+        num = F.col(s) - F.col(f"{name}_own_sum")
+        den = F.col(n) - F.col(f"{name}_own_n")
         return F.when(F.col(n).isNull() | (den <= 0), F.lit(0.0)).otherwise(num / den)
 
     return joined.select(
         *df.columns,
-        rate("cust_sum", "cust_n").alias("cust_ret_rate"),
-        F.coalesce(F.col("cust_n") - own, F.lit(0)).cast("bigint").alias("cust_order_cnt"),
-        rate("prod_sum", "prod_n").alias("prod_ret_rate"),
+        rate("cust").alias("cust_ret_rate"),
+        F.coalesce(F.col("cust_n") - F.col("cust_own_n"), F.lit(0)).cast("bigint").alias("cust_order_cnt"),
+        rate("prod").alias("prod_ret_rate"),
     )
 
 

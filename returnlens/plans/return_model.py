@@ -22,10 +22,11 @@ from returnlens.operators import features as FT
 from returnlens.operators import model as M
 from returnlens.operators import publish as PB
 from returnlens.operators import split as SP
+from returnlens.operators.oversample import smote
 from returnlens.plans.model_prep import SEED, TEST_FRACTION, features_of, order_split_of, stratified_split_of
-from returnlens.plans.reports import graph_of
+from returnlens.plans.reports import cleaned, graph_of
 from returnlens.schema import CATEGORICAL_FEATURES
-from returnlens.session import run_folder
+from returnlens.session import run_folder, stored
 from returnlens.sources.csv import read_csv, write_csv
 
 FIXED_SETTINGS = M.BoostedSettings(n_estimators=100, max_depth=5, learning_rate=0.1, subsample=1.0, colsample=1.0)
@@ -34,8 +35,8 @@ ROW_COLUMNS = ["order_id", "customer_id", "product_id", "returned_flag", "is_tes
 
 @dataclass
 class TrainingSet:
-    """Assembled rows of both sides (ids, label, weight, is_test, features), persisted, and the
-    feature stages fitted on the training side."""
+    """Assembled rows of both sides (ids, label, weight, is_test, features), stored, and the feature
+    stages fitted on the training side."""
 
     rows: DataFrame
     features: PipelineModel
@@ -54,20 +55,21 @@ class TrainingSet:
         return FT.slot_names(self.rows)
 
 
-def training_set(split: DataFrame, leave_one_out: bool = False) -> TrainingSet:
+def training_set(split: DataFrame, leave_one_out: bool = False, leave_order_out: bool = False) -> TrainingSet:
     """Train-only encodings and class weights, then one-hot features fitted on train lines."""
     cust, prod = FT.fit_encoding(split.filter(~F.col("is_test")))
-    encoded = FT.apply_encoding(split, cust, prod, leave_one_out=leave_one_out)
+    encoded = stored(FT.apply_encoding(split, cust, prod, leave_one_out=leave_one_out, leave_order_out=leave_order_out), "encoded")
+    return assembled(encoded, cust, prod)
+
+
+def assembled(encoded: DataFrame, cust: DataFrame, prod: DataFrame) -> TrainingSet:
+    """Class weights and one-hot features of encoded lines, both learned from the training side."""
     weights = FT.class_weights(encoded.filter(~F.col("is_test")))
     prepared = M.prepare(encoded, CATEGORICAL_FEATURES, FT.ENCODED_NUMERIC, keep_unseen=False, label="returned_flag")
     prepared = FT.with_class_weight(prepared, weights)
     stages = M.feature_pipeline(CATEGORICAL_FEATURES, FT.ENCODED_NUMERIC, keep_unseen=False)
     feature_model = M.fit_pipeline(prepared.filter(~F.col("is_test")), stages)
-    rows = (
-        feature_model.transform(prepared)
-        .select(*ROW_COLUMNS, "label", "weight", "features")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    rows = stored(feature_model.transform(prepared).select(*ROW_COLUMNS, "label", "weight", "features"), "assembled")
     return TrainingSet(rows, feature_model, cust, prod)
 
 
@@ -242,17 +244,23 @@ def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return importances_of(spark, search_and_refit(spark, tables_dir))
 
 
-def score_orders(spark: SparkSession, tables_dir: str, model_folder: str) -> DataFrame:
-    """Score every cleaned line with a stored model and its stored encodings, and write one
-    prediction per order (the largest line probability) onto the order nodes."""
+def score_lines(lines: DataFrame, model_folder: str) -> DataFrame:
+    """order_id, predicted_return and predicted_prob of every line, by a stored model and its stored
+    encodings."""
+    spark = lines.sparkSession
     model = PipelineModel.load(f"{model_folder}/model")
     cust = spark.read.parquet(f"{model_folder}/customer_rates")
     prod = spark.read.parquet(f"{model_folder}/product_rates")
-    lines = features_of(spark, tables_dir).withColumn("is_test", F.lit(True))
-    encoded = FT.apply_encoding(lines, cust, prod)
+    encoded = FT.apply_encoding(lines.withColumn("is_test", F.lit(True)), cust, prod)
     prepared = M.prepare(encoded, CATEGORICAL_FEATURES, FT.ENCODED_NUMERIC, keep_unseen=False, label="returned_flag")
     scored = M.probability_of_return(model.transform(prepared), "predicted_prob")
-    preds = scored.select("order_id", (F.col("predicted_prob") >= 0.5).alias("predicted_return"), "predicted_prob")
+    return scored.select("order_id", (F.col("predicted_prob") >= 0.5).alias("predicted_return"), "predicted_prob")
+
+
+def score_orders(spark: SparkSession, tables_dir: str, model_folder: str) -> DataFrame:
+    """Score every cleaned line with a stored model and write one prediction per order (the largest
+    line probability) onto the order nodes."""
+    preds = score_lines(features_of(spark, tables_dir), model_folder)
     graph = graph_of(spark, tables_dir)
     path = f"{run_folder(spark, 'scored-orders')}/nodes_order"
     PB.publish_predictions(graph.orders, preds).write.parquet(path)
@@ -287,14 +295,75 @@ def score_orders_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_orders(spark, tables_dir, folder)
 
 
+NEW_ORDERS_FROM = "2023-01-01"
+
+
+def dated_lines(spark: SparkSession, tables_dir: str, cutoff: str) -> DataFrame:
+    """Line features of all dated orders; is_test tells orders placed from the cutoff on."""
+    lines = cleaned(spark, tables_dir)
+    placed = lines.groupBy("order_id").agg((F.min("order_date") >= F.lit(cutoff).cast("date")).alias("is_test"))
+    return FT.line_features(lines).join(placed.where("is_test is not null"), "order_id")
+
+
+def fit_past_orders(spark: SparkSession, tables_dir: str, model_folder: str, cutoff: str = NEW_ORDERS_FROM) -> None:
+    """Fit the boosted trees with fixed settings on the lines of orders placed before the cutoff, each
+    line's own order left out of its customer and product rates. The new model_folder receives the
+    model, the rates and the ten largest feature importances."""
+    ts = training_set(stored(dated_lines(spark, tables_dir, cutoff), "dated-lines"), leave_order_out=True)
+    model = M.boosted_classifier(FIXED_SETTINGS, "weight", SEED).fit(ts.train)
+    store_model(model_folder, ts, model)
+    top = M.top_importances(model, ts.slot_names(), 10)
+    spark.createDataFrame(top, IMPORTANCE_SCHEMA).write.parquet(f"{model_folder}/importances")
+
+
+def score_new_orders(spark: SparkSession, tables_dir: str, model_folder: str, cutoff: str = NEW_ORDERS_FROM) -> DataFrame:
+    """One prediction per order placed from the cutoff on, its largest line probability, by a model
+    stored in this or an earlier session. Stores the predictions, their ROC AUC and the order nodes
+    with the predictions in a new folder."""
+    folder = run_folder(spark, "new-orders")
+    lines = score_lines(dated_lines(spark, tables_dir, cutoff).where("is_test").drop("is_test"), model_folder)
+    best = lines.groupBy("order_id").agg(F.max("predicted_prob").alias("predicted_prob"))
+    best.select("order_id", (F.col("predicted_prob") >= 0.5).alias("predicted_return"), "predicted_prob").write.parquet(f"{folder}/predictions")
+    predictions = spark.read.parquet(f"{folder}/predictions")
+    PB.publish_predictions(graph_of(spark, tables_dir).orders, predictions).write.parquet(f"{folder}/nodes_order")
+    known = spark.read.parquet(f"{folder}/nodes_order").where("predicted_prob is not null")
+    store_auc(spark, folder, known.select(F.col("returned").cast("int").alias("returned_flag"), "predicted_prob"), "predicted_prob")
+    return predictions
+
+
+def predict_returns_new_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn returns from past orders, store the model and predict which new orders come back."""
+    folder = run_folder(spark, "past-orders-model")
+    fit_past_orders(spark, tables_dir, folder)
+    return score_new_orders(spark, tables_dir, folder)
+
+
+def predict_returns_smote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boosted trees on training lines balanced with synthetic returned lines instead of class
+    weights. Stores the test predictions, their ROC AUC and a headed CSV folder of them."""
+    split = stratified_split_of(spark, tables_dir)
+    cust, prod = FT.fit_encoding(split.filter(~F.col("is_test")))
+    encoded = FT.apply_encoding(split, cust, prod)
+    encoded = stored(encoded.withColumns({c: F.col(c).cast("double") for c in FT.ENCODED_NUMERIC}), "encoded")
+    train = smote(encoded.where("not is_test"), FT.ENCODED_NUMERIC, "returned_flag", group=["sub_category"], k=5, seed=SEED)
+    ts = assembled(train.drop("is_synthetic").unionByName(encoded.where("is_test")), cust, prod)
+    model = M.boosted_classifier(FIXED_SETTINGS, None, SEED).fit(ts.train)
+    folder = run_folder(spark, "smote-predictions")
+    scored = M.probability_of_return(model.transform(ts.test))
+    returned = (F.col("predicted_proba") >= 0.5).cast("int").alias("predicted_return")
+    scored.select("order_id", "returned_flag", returned, "predicted_proba").write.parquet(f"{folder}/test_predictions")
+    predictions = spark.read.parquet(f"{folder}/test_predictions")
+    store_auc(spark, folder, predictions)
+    write_csv(predictions, f"{folder}/predictions_csv")
+    return predictions
+
+
 SMOTE_NUMERIC = ["sales", "quantity", "discount", "profit", "ship_delay_days", "unit_price"]
 
 
 def smote_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training lines of the stratified split balanced with synthetic returned lines, each
     interpolated between a returned line and a near returned line of the same sub-category."""
-    from returnlens.operators.oversample import smote
-
     split = stratified_split_of(spark, tables_dir)
     train = split.filter(~F.col("is_test")).drop("is_test")
     numeric = train.withColumns({c: F.col(c).cast("double") for c in SMOTE_NUMERIC})
