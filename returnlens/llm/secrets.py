@@ -1,16 +1,18 @@
 """Secret scans: credentials named by their surroundings or form, and strings that look random.
 
-Every long token with a digit or mixed case is tested against the alphabet of its inferred encoding
-(hex, base32, base36 or base64): chi-squared uniformity of its characters, runs above and below the
-middle of the alphabet, and correlation of neighbouring characters. The three together give a
-distance from randomness. Long plain words, which are no secrets, go through the same tests as
-decoys: per length band, a token counts as random only up to the distance at which the decoys keep
-the expected share of false discoveries below max_false. Everything runs as built-in functions.
+Every long token that is no plain word is tested against the alphabet of its inferred encoding (hex,
+base32, base36 or base64): repeated characters, changes between the halves of the alphabet, and
+correlation of neighbouring characters. Each test value is standard normal for random tokens of that
+length and alphabet. Tokens are dismissed as not random by the Benjamini-Hochberg procedure, which
+keeps the expected share of random ones among the dismissed below max_false; all others are listed.
+A random token is thus lost with a probability of max_false at most, whatever else the table holds.
+The tests run as built-in functions.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from math import erfc, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ KNOWN_FORMS = [
 ]
 TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
-# encoding, what its tokens look like, its alphabet; the first that fits is taken. The last are decoys.
+# encoding, what its tokens look like, its alphabet; the first that fits is taken.
 ENCODINGS = [
     ("hex", r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", DIGITS + LOWER[:6]),
     ("hex", r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", DIGITS + UPPER[:6]),
@@ -34,10 +36,8 @@ ENCODINGS = [
     ("base36", r"^(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+$", DIGITS + UPPER),
     ("base64", r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[0-9A-Za-z+/]+$", UPPER + LOWER + DIGITS + "+/"),
     ("base64", r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[0-9A-Za-z_-]+$", UPPER + LOWER + DIGITS + "-_"),
-    ("word", r"^[A-Za-z]?[a-z]+$", LOWER),
 ]
-BAND_WIDTH, BANDS = 8, 8  # token lengths 20-27, 28-35, ...; the last band is open
-MAX_DISTANCE = 60  # distances are counted in halves up to here
+STEPS, MOST = 20, 12  # test values are counted in steps of 1/20 up to 12
 
 
 def spans_of(text: Column, pattern: str, group: int, least: int, kind: str, rank: int) -> Column:
@@ -70,61 +70,70 @@ def spans_of(text: Column, pattern: str, group: int, least: int, kind: str, rank
     return F.when(text.rlike(pattern), F.aggregate(steps, start, step, lambda s: s["spans"])).otherwise(none)
 
 
-def distance_from_random(token: Column, alphabet: str) -> Column:
-    """Sum of squares of three test values that are about standard normal for random tokens."""
+def deviations(token: Column, alphabet: str) -> tuple[Column, Column]:
+    """How far a token is from random, as two values that are about standard normal for random tokens:
+    of its repeated characters, where only many count, and the larger absolute one of the other tests."""
     n, k = F.length(token).cast("double"), len(alphabet)
-    lowered = F.lower(token) if alphabet == LOWER else token
-    values = F.transform(F.split(lowered, ""), lambda c: F.instr(F.lit(alphabet), c) - 1)
-    squares = reduce(lambda a, b: a + b, [F.pow(n - F.length(F.replace(lowered, F.lit(c), F.lit(""))), F.lit(2)) for c in alphabet])
-    df = k - 1
-    uniform = (F.cbrt((squares * k / n - n) / df) - (1 - 2 / (9 * df))) / (2 / (9 * df)) ** 0.5
+    values = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(alphabet), c) - 1)
+    squares = reduce(lambda a, b: a + b, [F.pow(n - F.length(F.replace(token, F.lit(c), F.lit(""))), F.lit(2)) for c in alphabet])
+    # Pairs of equal characters follow a shifted gamma distribution with the same first three moments.
+    pairs, p = n * (n - 1) / 2, 1 / k
+    variance = pairs * (p * (1 - p))
+    third = pairs * (p * (1 - p) * (1 - 2 * p)) + n * (n - 1) * (n - 2) * (p**2 - p**3)
+    shape = 4 * F.pow(variance, F.lit(3)) / F.pow(third, F.lit(2))
+    excess = ((squares - n) / 2 - 0.5 - pairs * p) / F.sqrt(variance * shape)
+    repeats = (F.cbrt(F.greatest(1 + excess, F.lit(0.0))) - 1 + 1 / (9 * shape)) * 3 * F.sqrt(shape)
 
     def total(array: Column) -> Column:
         return F.aggregate(array, F.lit(0.0), lambda a, x: a + x)
 
-    above = total(F.transform(values, lambda v: (v >= k / 2).cast("double")))
-    pairs = F.arrays_zip(F.slice(values, 1, F.length(token) - 1).alias("a"), F.slice(values, 2, F.length(token) - 1).alias("b"))
-    runs = total(F.transform(pairs, lambda p: ((p["a"] >= k / 2) != (p["b"] >= k / 2)).cast("double"))) + 1
-    mixed = 2 * above * (n - above)
-    expected = mixed / n + 1
-    runs_test = (runs - expected) / F.sqrt(F.greatest(mixed * (mixed - n) / (n * n * (n - 1)), F.lit(0.01)))
-    middle = (k - 1) / 2
-    power = (k * k - 1) / 12  # variance of a uniform character
-    serial = total(F.transform(pairs, lambda p: (p["a"] - middle) * (p["b"] - middle))) / (power * F.sqrt(n - 1))
-    return F.pow(F.greatest(uniform, F.lit(0.0)), F.lit(2)) + F.pow(runs_test, F.lit(2)) + F.pow(serial, F.lit(2))
+    neighbours = F.arrays_zip(F.slice(values, 1, F.length(token) - 1).alias("a"), F.slice(values, 2, F.length(token) - 1).alias("b"))
+    changes = total(F.transform(neighbours, lambda x: ((x["a"] >= k / 2) != (x["b"] >= k / 2)).cast("double")))
+    halves = (F.abs(changes - (n - 1) / 2) - 0.5) / F.sqrt((n - 1) / 4)
+    middle, power = (k - 1) / 2, (k * k - 1) / 12  # mean and variance of a uniform character
+    serial = total(F.transform(neighbours, lambda x: (x["a"] - middle) * (x["b"] - middle))) / (power * F.sqrt(n - 1))
+    # The sum of products has heavier tails, those of Student's distribution with these degrees of freedom.
+    df = 4 + 1.2 * (n - 1)
+    serial = (8 * df + 1) / (8 * df + 3) * F.sqrt(df * F.log(1 + serial * serial / (df - 2)))
+    return repeats, F.greatest(halves, serial)
 
 
 def tested(token: Column) -> Column:
-    """(encoding, band, distance in halves) of a token, null where no encoding fits."""
+    """The token's two deviations in whole steps, null where no encoding fits."""
+
+    def steps(value: Column) -> Column:
+        return F.floor(F.least(F.greatest(value, F.lit(0.0)), F.lit(MOST)) * STEPS).cast("int")
+
     out = F.lit(None)
-    band = F.least(F.floor((F.length(token) - 20) / BAND_WIDTH), F.lit(BANDS - 1)).cast("int")
-    for encoding, form, alphabet in reversed(ENCODINGS):
-        halves = F.least(F.floor(2 * distance_from_random(token, alphabet)), F.lit(2 * MAX_DISTANCE)).cast("int")
-        out = F.when(token.rlike(form), F.struct(F.lit(encoding).alias("encoding"), band.alias("band"), halves.alias("halves"))).otherwise(out)
+    for _, form, alphabet in reversed(ENCODINGS):
+        repeats, order = deviations(token, alphabet)
+        out = F.when(token.rlike(form), F.struct(steps(repeats).alias("repeats"), steps(order).alias("order"))).otherwise(out)
     return out
 
 
-def accepted_distance(tests: DataFrame, max_false: float) -> list[int]:
-    """Per length band the largest distance, in halves, up to which decoys make up no more than
-    max_false of the tokens found; -1 where there is none. tests has a row per tested token."""
-    decoy = F.col("encoding") == "word"
-    counts = tests.groupBy("band", "halves").agg(F.count_if(decoy).alias("decoys"), F.count_if(~decoy).alias("tokens")).collect()
-    limits = []
-    for band in range(BANDS):
-        rows = sorted((r.halves, r.decoys, r.tokens) for r in counts if r.band == band)
-        decoys = tokens = 0
-        limits.append(-1)
-        for halves, d, t in rows:
-            decoys, tokens = decoys + d, tokens + t
-            if tokens and halves < 2 * MAX_DISTANCE and (decoys + 1) / tokens <= max_false:
-                limits[-1] = halves
-    return limits
+def chance(repeats: int, order: int) -> float:
+    """Bound on the probability that a random token deviates so far in any of the three tests."""
+    return 3 * min(erfc(repeats / STEPS / sqrt(2)) / 2, erfc(order / STEPS / sqrt(2)))
+
+
+def dismissed_from(tests: DataFrame, max_false: float) -> tuple[int, int]:
+    """The steps of either deviation from which on a token is dismissed as not random. tests has a row
+    per tested token."""
+    counts = sorted((chance(r.repeats, r.order), r["count"]) for r in tests.groupBy("repeats", "order").count().collect())
+    total, seen, limit = sum(n for _, n in counts), 0, 0.0
+    for p, n in counts:
+        seen += n
+        if p <= max_false * seen / total:
+            limit = p
+    steps = range(MOST * STEPS + 1)
+    beyond = MOST * STEPS + 1
+    return next((i for i in steps if chance(i, 0) <= limit), beyond), next((i for i in steps if chance(0, i) <= limit), beyond)
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None, max_false: float = 0.05) -> DataFrame:
     """The columns named in keep (all but the text if not given) and secrets: an array of (start,
     rank, end, kind, value) by start, in code points, end exclusive. Kinds are those of KNOWN_FORMS
-    and `random`; a random token is only listed where it overlaps no other finding. Null and empty
+    and `random`; a random token is only tested where it overlaps no other finding. Null and empty
     texts have none. A kept column named secrets is replaced."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     keep = [c for c in (docs.columns if keep is None else keep) if c != "secrets" and (keep is not None or c != text_col)]
@@ -136,12 +145,13 @@ def find_secrets(docs: DataFrame, text_col: str = "text", keep: list[str] | None
         ),
         "secrets",
     )
-    tests = found.select(F.explode("_tokens").alias("t")).where("t.test is not null").select("t.test.*")
-    limits = F.array(*[F.lit(x) for x in accepted_distance(tests, max_false)])
 
-    def is_secret(t: Column) -> Column:
+    def is_open(t: Column) -> Column:
         clear = ~F.exists("_known", lambda b: (b["start"] < t["span"]["end"]) & (t["span"]["start"] < b["end"]))
-        return (t["test"]["encoding"] != "word") & (t["test"]["halves"] <= F.get(limits, t["test"]["band"])) & clear
+        return t["test"].isNotNull() & clear
 
-    random = F.transform(F.filter("_tokens", is_secret), lambda t: t["span"])
+    open_tokens = F.filter("_tokens", is_open)
+    repeats, order = dismissed_from(found.select(F.explode(open_tokens).alias("t")).select("t.test.*"), max_false)
+    secret = F.filter(open_tokens, lambda t: (t["test"]["repeats"] < repeats) & (t["test"]["order"] < order))
+    random = F.transform(secret, lambda t: t["span"])
     return found.select(*[F.col(c) for c in keep], F.array_sort(F.concat("_known", random)).alias("secrets"))
