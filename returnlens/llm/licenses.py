@@ -1,15 +1,19 @@
-"""Licence scans: which known licence notices a text holds, how completely and where.
+"""Licence scans: which known licence notices and texts a document holds, how completely and where.
 
-Every template's word 3-grams are winnowed (the least hash of each window of four is kept) into an
-inverted index. Index hits in a text that lie on about the same diagonal name a candidate place;
-a banded local alignment of the template with the words there gives the matched share of the
-template and the span of the match.
+All short word runs of every template form an inverted index. A changed word breaks few runs, so a
+notice that is complete enough always keeps some of them; places where enough runs lie on about the
+same diagonal are aligned with the template inside a band around that diagonal, which gives the
+matched share and the span. SPDX licence tags are read as they stand.
 """
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from importlib.resources import files
 
 import numpy as np
 import pandas as pd
@@ -19,132 +23,152 @@ from pyspark.sql import functions as F
 from returnlens.llm.words import MULTIPLIER, word_hashes
 
 GRAM = 3
-WINNOW = 4
-BAND = 8  # words a match may drift from its diagonal
+SHORT = 6  # templates of fewer words are found by runs of two: one changed word in five leaves no three
+BAND = 8  # words a match may drift from its diagonal, and one more for every 50 words of the template
 FILTER_BITS = 20
+TAG = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]*[\w+]\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]*[\w+]\)*)*)")
 
-# Notices as they commonly stand in files, by SPDX licence identifier.
-NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files",
-    ],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met"
-    ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-}
-
-
-def gram_hashes(words: np.ndarray) -> np.ndarray:
-    """A hash for every run of GRAM words; shorter texts have none."""
-    n = len(words) - GRAM + 1
+
+@cache
+def known_notices() -> dict[str, list[str]]:
+    """The notices and whole texts that come with the library, by SPDX licence identifier."""
+    folder = files("returnlens.llm") / "license_texts"
+    notices = json.loads((folder / "notices.json").read_text("utf-8"))
+    for file in sorted(folder.iterdir(), key=lambda f: f.name):
+        if file.name.endswith(".txt"):
+            notices.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text("utf-8"))
+    return notices
+
+
+def gram_hashes(words: np.ndarray, gram: int = GRAM) -> np.ndarray:
+    """A hash for every run of so many words; shorter texts have none."""
+    n = len(words) - gram + 1
     if n <= 0:
         return np.empty(0, np.uint64)
     mixed = words[:n]
-    for k in range(1, GRAM):
+    for k in range(1, gram):
         mixed = (mixed ^ (mixed >> np.uint64(31))) * MULTIPLIER + words[k : n + k]
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def winnow(hashes: np.ndarray) -> np.ndarray:
-    """Places of the least hash of every window; all of a text shorter than a window give one."""
-    if len(hashes) <= WINNOW:
-        return np.array([int(hashes.argmin())]) if len(hashes) else np.empty(0, np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(hashes, WINNOW)
-    return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-
-
 @dataclass(frozen=True)
 class LicenseIndex:
     names: list[str]
     words: list[np.ndarray]  # word hashes by template
-    hashes: np.ndarray  # sorted
-    template: np.ndarray
-    place: np.ndarray
-    present: np.ndarray  # which low bits occur among the hashes
+    runs: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+    # By run length: sorted hashes, their templates and places, and which low bits occur among them.
 
 
-def build_index(notices: dict[str, list[str]] = NOTICES) -> LicenseIndex:
-    """The inverted index of templates given as {licence: [notice text]}. Notices of fewer than
-    GRAM words can't be found."""
-    names, words, found = [], [], []
-    for name, texts in notices.items():
+def build_index(notices: dict[str, list[str]] | None = None) -> LicenseIndex:
+    """The inverted index of templates given as {licence: [notice text]}, by default the known ones.
+    Notices of fewer than two words can't be found."""
+    names, words = [], []
+    found: dict[int, list[tuple[int, int, int]]] = {2: [], GRAM: []}
+    for name, texts in (known_notices() if notices is None else notices).items():
         for text in texts:
             own = word_hashes(text.encode())[0]
-            hashes = gram_hashes(own)
-            found += [(int(hashes[p]), len(names), int(p)) for p in winnow(hashes)]
+            gram = 2 if len(own) < SHORT else GRAM
+            found[gram] += [(int(h), len(names), p) for p, h in enumerate(gram_hashes(own, gram))]
             names.append(name)
             words.append(own)
-    found.sort()
-    hashes = np.array([f[0] for f in found], np.uint64)
-    present = np.zeros(1 << FILTER_BITS, bool)
-    present[hashes & np.uint64((1 << FILTER_BITS) - 1)] = True
-    return LicenseIndex(names, words, hashes, np.array([f[1] for f in found], int), np.array([f[2] for f in found], int), present)
-
-
-def align(template: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
-    """Best local alignment of a template with nearby words: matched words, first and end word.
-    A match counts 2, a changed, missing or extra word costs 1."""
-    m, n = len(template), len(words)
-    column = np.arange(n + 1)
-    score = np.zeros((m + 1, n + 1), np.int64)
+    runs = {}
+    for gram, rows in found.items():
+        rows.sort()
+        hashes = np.array([r[0] for r in rows], np.uint64)
+        present = np.zeros(1 << FILTER_BITS, bool)
+        present[hashes & np.uint64((1 << FILTER_BITS) - 1)] = True
+        runs[gram] = hashes, np.array([r[1] for r in rows], int), np.array([r[2] for r in rows], int), present
+    return LicenseIndex(names, words, runs)
+
+
+def align(template: np.ndarray, words: np.ndarray, begin: int, band: int) -> tuple[int, int, int]:
+    """Best local alignment of a template with the words from begin on, at most band words off:
+    matched words, first and end word. A match counts 2, a changed, missing or extra word costs 1."""
+    m, width = len(template), 2 * band + 1
+    near = np.zeros(m + width, np.uint64)  # word begin - band + i; zero outside the text
+    low, high = max(0, begin - band), min(len(words), begin - band + len(near))
+    near[low - begin + band : high - begin + band] = words[low:high]
+    column = np.arange(width)
+    # Row i, column c: the best end at template word i and near[i + c - 1].
+    score = np.zeros((m + 1, width + 1), np.int32)
     for i in range(1, m + 1):
-        equal = np.where(words == template[i - 1], 2, -1)
-        best = np.maximum(score[i - 1] - 1, 0)
-        best[1:] = np.maximum(best[1:], score[i - 1, :-1] + equal)
-        best[np.abs(column - i - BAND) > 2 * BAND] = 0
-        score[i] = np.maximum.accumulate(best + column) - column  # extra words to the left
-    i, j = np.unravel_index(int(score.argmax()), score.shape)
-    end, matched = int(j), 0
-    while i and j and score[i, j] > 0:
-        equal = words[j - 1] == template[i - 1]
-        if score[i, j] == score[i - 1, j - 1] + (2 if equal else -1):
+        best = score[i - 1, :-1] + np.where(near[i - 1 : i - 1 + width] == template[i - 1], 2, -1)
+        best = np.maximum(np.maximum(best, score[i - 1, 1:] - 1), 0)
+        score[i, :-1] = np.maximum.accumulate(best + column) - column  # extra words to the left
+    i, c = (int(x) for x in np.unravel_index(int(score.argmax()), score.shape))
+    end, matched = i + c, 0
+    while i and score[i, c] > 0:
+        equal = near[i + c - 1] == template[i - 1]
+        if score[i, c] == score[i - 1, c] + (2 if equal else -1):
             matched += int(equal)
-            i, j = i - 1, j - 1
-        elif score[i, j] == score[i - 1, j] - 1:
             i -= 1
+        elif score[i, c] == score[i - 1, c + 1] - 1:
+            i, c = i - 1, c + 1
         else:
-            j -= 1
-    return matched, int(j), end
+            c -= 1
+    return matched, begin - band + i + c, begin - band + end
+
+
+def places_of(template: np.ndarray, words: np.ndarray, at: np.ndarray, place: np.ndarray, min_coverage: float) -> Iterator[tuple[int, int, int]]:
+    """Matched words, first and end word of every match of one template, none overlapping. at and
+    place are where its runs begin in the text and in the template."""
+    m = len(template)
+    band = BAND + m // 50
+    changed = m - int(np.ceil(min_coverage * m - 1e-9))
+    needed = max(1, m - GRAM + 1 - GRAM * changed - 2 * band)  # runs that a match keeps at least
+    diagonal = at - place
+    ordered = np.sort(diagonal)
+    near = np.searchsorted(ordered, diagonal + band, "right") - np.searchsorted(ordered, diagonal - band, "left")
+    free = words.copy()  # words of earlier matches become zero
+    failed: set[int] = set()
+    for k in np.flatnonzero(near >= needed).tolist():
+        begin = int(diagonal[k])
+        while free[at[k]] and begin not in failed:
+            matched, a, b = align(template, free, begin, band)
+            if matched < min_coverage * m - 1e-9:
+                failed.add(begin)
+                break
+            yield matched, a, b
+            free[a:b] = 0
 
 
 def find_licenses(text: str | None, index: LicenseIndex, min_coverage: float = 0.8) -> Iterator[tuple[str, float, int, int]]:
-    """Licence, matched share of its notice, first and end character of every notice in a text."""
+    """Licence, matched share of its notice, first and end character of every notice in a text. Of
+    overlapping notices the one with the most matched words counts, then the most complete one."""
     raw = (text or "").encode("utf-8", "replace")
     words, starts, ends = word_hashes(raw)
-    hashes = gram_hashes(words)
-    near = np.flatnonzero(index.present[hashes & np.uint64((1 << FILTER_BITS) - 1)])
-    low = np.searchsorted(index.hashes, hashes[near], "left")
-    high = np.searchsorted(index.hashes, hashes[near], "right")
-    places = sorted(
-        (int(index.template[k]), int(at) - int(index.place[k]))
-        for at, a, b in zip(near, low, high, strict=True)
-        for k in range(a, b)
-    )
-    last: tuple[int, int] | None = None
-    for template, begin in places:
-        if last and last[0] == template and begin - last[1] < min(BAND, len(index.words[template])):
-            continue  # the same place, reached by another hit
-        last = (template, begin)
-        own = index.words[template]
-        low_word = max(0, begin - BAND)
-        matched, a, b = align(own, words[low_word : begin + len(own) + BAND])
-        if matched >= min_coverage * len(own):
-            first, end = int(starts[low_word + a]), int(ends[low_word + b - 1])
-            at = len(raw[:first].decode("utf-8", "replace"))
-            yield index.names[template], matched / len(own), at, at + len(raw[first:end].decode("utf-8", "replace"))
+    hits = []
+    for gram, (known, template, place, present) in index.runs.items():
+        hashes = gram_hashes(words, gram)
+        near = np.flatnonzero(present[hashes & np.uint64((1 << FILTER_BITS) - 1)])
+        low = np.searchsorted(known, hashes[near], "left")
+        sizes = np.searchsorted(known, hashes[near], "right") - low
+        k = np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
+        hits.append(np.stack([template[k], np.repeat(near, sizes), place[k]]))
+    number, at, place = np.concatenate(hits, axis=1)
+    found = []
+    for t in np.unique(number).tolist():
+        own = number == t
+        size = len(index.words[t])
+        found += [(-n, -n / size, a, b, index.names[t]) for n, a, b in places_of(index.words[t], words, at[own], place[own], min_coverage)]
+    taken = np.zeros(len(words), bool)
+    spans = []
+    for _, share, a, b, name in sorted(found):
+        if not taken[a:b].any():
+            taken[a:b] = True
+            first, end = int(starts[a]), int(ends[b - 1])
+            begin = len(raw[:first].decode("utf-8", "replace"))
+            spans.append((begin, begin + len(raw[first:end].decode("utf-8", "replace")), name, -share))
+    for tag in TAG.finditer(text or ""):
+        names = re.sub(r"\bWITH\s+\S+|[()]", " ", tag[1]).split()
+        spans += [(tag.start(), tag.end(), name, 1.0) for name in names if name not in ("AND", "OR")]
+    for begin, end, name, share in sorted(spans):
+        yield name, share, begin, end
 
 
 def scan_licenses(docs: DataFrame, index: LicenseIndex | None = None, text_col: str = "text", min_coverage: float = 0.8) -> DataFrame:
     """All rows and columns of docs with licenses, an array of (license, coverage, span_start,
-    span_end) in template order; a column of that name is replaced. Null and empty texts have none."""
+    span_end) by place; a column of that name is replaced. Null and empty texts have none."""
     shared = docs.sparkSession.sparkContext.broadcast(index or build_index())
 
     def scan(texts: pd.Series) -> pd.Series:
