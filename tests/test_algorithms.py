@@ -144,6 +144,12 @@ def test_louvain_separates_two_cliques(spark):
     assert assignment["lonely"] == "lonely"
 
 
+def test_louvain_ends_only_when_no_move_is_left(spark):
+    for pair in ("ab", "cd", "ef"):
+        got = A.louvain(spark.createDataFrame([(n,) for n in pair], "id string"), spark.createDataFrame([tuple(pair)], "src string, dst string"), weight=None)
+        assert {r["community"] for r in got.collect()} == {pair[0]}
+
+
 def test_co_purchase_pairs_brute_force(spark):
     contains = [("o1", "p1"), ("o1", "p2"), ("o1", "p3"), ("o2", "p1"), ("o2", "p2"), ("o2", "p2"), ("o3", "p3")]
     got = A.co_purchase_pairs(spark.createDataFrame(contains, "src string, dst string"))
