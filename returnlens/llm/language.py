@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from returnlens.llm.sampling import bounded_rows
+from returnlens.llm.sampling import bounded_rows_by_group
 
 BUCKET_BITS = 14
 UNKNOWN = "und"
@@ -65,12 +65,16 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def fit_languages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang", max_rows: int = 40_000
 ) -> LanguageModel:
-    """Learn the languages named in label_col from about max_rows labelled rows. Rows without text
-    or label teach nothing; without any labelled row the model knows no language."""
-    labelled = docs.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
+    """Learn the languages named in label_col from about max_rows labelled rows, of which small
+    languages keep all theirs. Rows without text or label teach nothing; without any labelled row the
+    model knows no language."""
+    labelled = docs.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("string").alias("label")
+    )
+    sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     counts = (
-        bounded_rows(labelled, id_col, max_rows)
-        .select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("string").alias("label"))
+        bounded_rows_by_group(labelled, "id", "label", sizes, max_rows)
+        .select("text", "label")
         .mapInArrow(_count_batches, "label string, bucket long, n long")
         .groupBy("label", "bucket")
         .agg(F.sum("n").alias("n"))
@@ -78,11 +82,10 @@ def fit_languages(
     )
     languages = sorted(counts["label"].unique())
     grams = np.zeros((1 << BUCKET_BITS, len(languages)))
-    rows = np.zeros(len(languages))
+    rows = np.array([sizes[name] for name in languages], np.float64)  # of all labelled rows, not of the sample
     column = counts["label"].map({name: i for i, name in enumerate(languages)}).to_numpy(np.int64)
     bucket, n = counts["bucket"].to_numpy(np.int64), counts["n"].to_numpy(np.float64)
     grams[bucket[bucket >= 0], column[bucket >= 0]] = n[bucket >= 0]
-    rows[column[bucket < 0]] = n[bucket < 0]
     smoothed = grams + 0.5
     return LanguageModel(
         languages, np.log(rows / max(rows.sum(), 1)), np.log(smoothed / smoothed.sum(axis=0, keepdims=True))
