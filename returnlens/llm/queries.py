@@ -1,6 +1,6 @@
 """The corpus operators applied to the tables of a folder, with digests of their results.
 
-Every function takes a session and the folder that holds documents, labels and benchmark as parquet.
+Every function takes a session and the folder that holds documents, labels, benchmark and embeddings as parquet.
 Tokenizer files are read from the folder named by the environment variable TOKENIZER_DIR.
 """
 
@@ -16,12 +16,16 @@ from returnlens.llm.copies import mark_copies
 from returnlens.llm.fingerprints import group_near_copies
 from returnlens.llm.language import add_language, fit_languages
 from returnlens.llm.licenses import scan_licenses
+from returnlens.llm.minhash import group_similar_texts
+from returnlens.llm.negatives import mine_negatives
 from returnlens.llm.packing import cut_pieces, pack_pieces
 from returnlens.llm.quality import add_quality, fit_quality
 from returnlens.llm.secrets import KNOWN_FORMS, find_secrets
 from returnlens.llm.sharding import shard_rows
 from returnlens.llm.token_files import read_token_files, write_token_files
 from returnlens.llm.tokens import read_tokenizer
+from returnlens.llm.vectors import is_whole
+from returnlens.llm.whitening import identity_error, whiten
 from returnlens.session import run_folder, stored
 from returnlens.sources.tables import table_path
 
@@ -128,3 +132,41 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def find_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the number of its four-word shingles and the smallest id among the documents
+    that a chain of texts sharing 80 % of their shingles leads to."""
+    grouped = group_similar_texts(read_table(spark, tables_dir, "documents"), shingle=4, percent=80)
+    return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def fixed_point(vector: str, factor: int, offset: int = 0) -> Column:
+    return F.transform(vector, lambda x: F.floor(x.cast("double") * factor).cast("long") + offset)
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per embedding and principal component, up to 32 of them, the whitened value, with the share of
+    variance that the component explains and the error left in the whitened covariance."""
+    vectors = read_table(spark, tables_dir, "embeddings").where(is_whole(F.col("embedding")))
+    whitened, model = whiten(vectors.select("vec_id", fixed_point("embedding", 64, 1_000_000).alias("x")), "x", components=32)
+    rows = stored(whitened.drop("x"), "whitened")
+    explained = F.array(*[F.lit(x) for x in model.explained]).cast("array<double>")
+    return rows.select("vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(identity_error(rows)).alias("identity_error"),
+    )
+
+
+def find_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding and each of its five best positives. The labels
+    of every seventh row are moved on by one, as a share of wrongly labelled rows."""
+    vectors = read_table(spark, tables_dir, "embeddings").where(is_whole(F.col("embedding")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = vectors.select("vec_id", label.alias("label"), fixed_point("embedding", 256).alias("embedding"))
+    return mine_negatives(rows, F.col("vec_id") % 100 == 0, positives=5, negatives=10, low=30, high=90)
