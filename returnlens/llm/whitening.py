@@ -22,6 +22,7 @@ from returnlens.llm.vectors import matrix, of_usual_length, summed_products
 
 EXACT = 1 << 53  # whole numbers up to here are exact in double precision
 ITERATIONS = 30  # far more than the doubling of digits needs
+UNSURE = 1e8  # a gap between eigenvalues counts if it is so many times larger than rounding errors
 FLAT = 1e-12  # share of the largest variance below which a component counts as having none
 
 
@@ -64,11 +65,13 @@ def refined_eigenvectors(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     x = np.linalg.eigh(a.astype(np.float32))[1][:, ::-1].astype(np.longdouble)
     unit = np.eye(len(a), dtype=np.longdouble)
     norm = np.sqrt((a * a).sum())
+    rounding = np.finfo(np.longdouble).eps * len(a) * norm * UNSURE
+    before = np.inf
     for _ in range(ITERATIONS):
         residual = unit - x.T @ x
         projected = x.T @ a @ x
         values = np.diag(projected) / (1 - np.diag(residual))
-        error = np.sqrt(((projected - np.diag(values)) ** 2).sum()) + norm * np.sqrt((residual**2).sum())
+        error = np.sqrt(((projected - np.diag(values)) ** 2).sum()) + norm * np.sqrt((residual**2).sum()) + rounding
         gaps = values[None, :] - values[:, None]
         apart = np.abs(gaps) > 2 * error
         fix = np.where(apart, (projected + values[None, :] * residual) / np.where(apart, gaps, 1), residual / 2)
@@ -84,9 +87,11 @@ def refined_eigenvectors(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]
                 if size > np.finfo(np.longdouble).eps * 8:
                     turn = np.linalg.eigh((inner / size).astype(np.float64))[1][:, ::-1]
                     x[:, start:end] = own @ turn.astype(np.longdouble)
-        if np.abs(fix).max() < np.finfo(np.float64).eps / 64:
-            break
-    x = x / np.sqrt((x * x).sum(axis=0))
+        change = np.abs(fix).max()
+        if change < np.finfo(np.float64).eps / 64 or before < 1e-6 and change > before / 2:
+            break  # as exact as it gets
+        before = change
+    x = x + x @ (unit - x.T @ x) / 2
     values = ((a @ x) * x).sum(axis=0)
     order = np.argsort(-values, kind="stable")
     return (values[order] * scale).astype(np.float64), x[:, order].astype(np.float64)
