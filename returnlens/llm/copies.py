@@ -3,8 +3,8 @@
 Rows are range-partitioned by splitters sampled from the normalised text's first characters, its
 digest and the row's id, and sorted outside memory within each partition. Equal texts then lie side
 by side, and whole neighbouring texts are compared. The id in the sort key lets a text with very many
-copies spread over several partitions; what such a group's parts have in common is settled from a
-few rows per partition.
+copies spread over several partitions. Rows are passed on as they are read, so a group of any size
+takes no more memory than a batch; groups that may go on in another batch are counted apart.
 """
 
 from __future__ import annotations
@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from returnlens.functions.joins import join_small
 from returnlens.session import stored
 
 HEAD = 32  # characters of a text in a splitter
+MAX_BROADCAST = 500_000  # groups sent to every task, some hundred bytes each
 
 
 @F.arrow_udf(T.StringType())
@@ -31,47 +33,26 @@ def lower_ascii(texts: pa.Array) -> pa.Array:
 
 
 def _mark_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds to sorted rows what is known of their run of equal texts in this partition. A run that
-    may go on in another partition, the first or the last here, is marked as an edge."""
+    """Adds to sorted rows what one batch tells of their run of equal texts. Runs at either end of a
+    batch may go on in another batch or partition and are marked as open."""
     part = TaskContext.get().partitionId()
-    run: list[pa.RecordBatch] = []  # the rows of the run that has not ended yet
-
-    def marked(rows: pa.RecordBatch, keep: pa.Array, sizes, kept, edge: bool) -> pa.RecordBatch:
-        known = {"keep_id": keep, "group_size": pa.array(sizes, pa.int64()), "kept": pa.array(kept)}
-        known |= {"_part": pa.array(np.full(len(rows), part, np.int32)), "_edge": pa.array(np.full(len(rows), edge))}
-        rows = rows.drop_columns(["_text", "_head"])
-        return pa.RecordBatch.from_arrays([*rows.columns, *known.values()], names=[*rows.schema.names, *known])
-
-    def ended(edge: bool) -> Iterator[pa.RecordBatch]:
-        size, keep = sum(map(len, run)), run[0]["_id"][0]
-        for k, rows in enumerate(run):
-            kept = np.zeros(len(rows), bool)
-            kept[0] = k == 0
-            yield marked(rows, pa.array([keep.as_py()] * len(rows), keep.type), np.full(len(rows), size), kept, edge)
-        run.clear()
-
-    begun = False
+    last = None  # text of the row before
     for batch in batches:
         if not len(batch):
             continue
         text = batch["_text"]
-        starts = np.flatnonzero(~np.asarray(pc.equal(text[1:], text[:-1]).to_numpy(zero_copy_only=False), bool)) + 1
-        first = int(starts[0]) if len(starts) else len(batch)
-        if run and run[-1]["_text"][-1] != text[0]:
-            yield from ended(edge=not begun)
-            begun = True
-        run.append(batch.slice(0, first))
-        if len(starts):
-            yield from ended(edge=not begun)
-            begun = True
-            sizes = np.diff(starts)
-            if len(sizes):  # runs that begin and end inside the batch
-                middle = batch.slice(first, int(starts[-1]) - first)
-                opening = np.repeat(starts[:-1] - first, sizes)
-                yield marked(middle, middle["_id"].take(pa.array(opening)), np.repeat(sizes, sizes), opening == np.arange(len(middle)), False)
-            run.append(batch.slice(int(starts[-1])))
-    if run:
-        yield from ended(edge=True)
+        changes = np.flatnonzero(~np.asarray(pc.equal(text[1:], text[:-1]).to_numpy(zero_copy_only=False), bool)) + 1
+        starts = np.concatenate([[0], changes])
+        sizes = np.diff(starts, append=len(batch))
+        opening = np.repeat(starts, sizes)
+        first = opening == np.arange(len(batch))
+        first[0] = last != text[0].as_py()
+        last = text[-1].as_py()
+        open_run = (opening == 0) | (opening == starts[-1])
+        known = {"keep_id": batch["_id"].take(pa.array(opening)), "group_size": pa.array(np.repeat(sizes, sizes)), "kept": pa.array(first)}
+        known |= {"_part": pa.array(np.full(len(batch), part, np.int32)), "_open": pa.array(open_run)}
+        rows = batch.drop_columns(["_text", "_head"])
+        yield pa.RecordBatch.from_arrays([*rows.columns, *known.values()], names=[*rows.schema.names, *known])
 
 
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "min", carry: list[str] | None = None) -> DataFrame:
@@ -91,12 +72,12 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ranges = rows.repartitionByRange("_head", "text_sha256", order).sortWithinPartitions("_head", "text_sha256", "_text", order)
     fields = [f for f in ranges.schema.fields if f.name not in ("_text", "_head")]
     fields += [T.StructField("keep_id", ranges.schema["_id"].dataType), T.StructField("group_size", T.LongType())]
-    fields += [T.StructField("kept", T.BooleanType()), T.StructField("_part", T.IntegerType()), T.StructField("_edge", T.BooleanType())]
+    fields += [T.StructField("kept", T.BooleanType()), T.StructField("_part", T.IntegerType()), T.StructField("_open", T.BooleanType())]
     runs = stored(ranges.mapInArrow(_mark_runs, T.StructType(fields)), "copies")
-    parts = runs.where("_edge").groupBy("text_sha256", "_part").agg(F.first("keep_id").alias("id"), F.first("group_size").alias("n"))
-    groups = parts.groupBy("text_sha256").agg(F.min("_part").alias("_first"), F.min_by("id", "_part").alias("_keep"), F.sum("n").alias("_n"), F.count("*").alias("_parts"))
-    # At most two rows per partition of the sort.
-    joined = runs.join(F.broadcast(groups.where("_parts > 1").drop("_parts")), "text_sha256", "left")
+    best = F.min("_id") if keep == "min" else F.max("_id")
+    groups = runs.where("_open").groupBy("text_sha256").agg(F.min("_part").alias("_first"), best.alias("_keep"), F.count("*").alias("_n"))
+    # At most two rows for every batch of the sort.
+    joined = join_small(runs, groups, "text_sha256", "left", MAX_BROADCAST)
     return joined.select(
         *[F.col(c) for c in carry],
         F.when(F.col("_n").isNotNull(), F.col("_keep")).otherwise(F.col("keep_id")).alias("keep_id"),

@@ -68,19 +68,24 @@ def nearby_patterns(threshold: int) -> list[list[np.ndarray]]:
 
 
 @cache
-def syndromes() -> np.ndarray:
-    """The syndrome of every 23-bit word."""
-    out = np.arange(1 << GOLAY_BITS, dtype=np.int32)
+def syndromes(low: int, high: int) -> np.ndarray:
+    """The syndromes of all 23-bit words whose ones lie from bit low to before bit high."""
+    out = np.arange(1 << (high - low), dtype=np.int32) << low
     for bit in range(GOLAY_BITS - 1, 10, -1):
         out = np.where(out >> bit & 1, out ^ (GOLAY_POLYNOMIAL << (bit - 11)), out)
-    return out.astype(np.int16)
+    return out
+
+
+def syndrome(word: int) -> int:
+    """The syndrome of a 23-bit word; it is linear, so two small tables give it."""
+    return int(syndromes(0, 12)[word & 0xFFF] ^ syndromes(12, GOLAY_BITS)[word >> 12])
 
 
 def anchors(value: int, threshold: int) -> np.ndarray:
     """All anchors that a fingerprint within the threshold may have as home; its own comes first."""
     low, high = value & 0x7FFFFF, value >> GOLAY_BITS & 0x7FFFFF
     patterns = nearby_patterns(threshold)
-    lows, highs = patterns[syndromes()[low]], patterns[syndromes()[high]]
+    lows, highs = patterns[syndrome(low)], patterns[syndrome(high)]
     pairs = [
         ((a ^ low)[:, None] << GOLAY_BITS | (b ^ high)[None, :]).ravel()
         for i, a in enumerate(lows)

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 WIDE_GAP = re.compile(r"\s\s|\0")
-MEMO_PIECES = 1_000_000  # pieces remembered by a worker before it starts afresh
+MEMO_PIECES = 400_000  # pieces in each of a worker's two generations
 
 
 def cut(text: str) -> list[str]:
@@ -55,7 +55,8 @@ def spell(tokenizer: Tokenizer, text: str) -> list[str]:
 
 class PieceEncoder(dict):
     """Encodes whole texts with one tokenizer, remembering the ids of pieces already seen as bytes
-    of unsigned 32-bit numbers."""
+    of unsigned 32-bit numbers. A full memo becomes the older generation, whose pieces are taken over
+    when they are met again; the rest are forgotten with the next change."""
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
@@ -65,13 +66,20 @@ class PieceEncoder(dict):
         self.letters = LetterSpelling(self.tokenizer)
         self.fold = str.lower if self.letters[ord("A")] == "a" else str  # of ASCII letters
         self.gap = spell(self.tokenizer, " a")[0].removesuffix(spell(self.tokenizer, "a")[0])
+        self.older: dict[str, bytes] = {}
+        self.single: dict[bytes, bytes] = {}  # one object for all pieces with the same single id
         self.marks = {mark: self.plain_ids(mark) for mark in ("", ".", ",", "\n")}
 
     def plain_ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, key: str) -> bytes:
-        self[key] = ids = self.piece_ids(key)
+        ids = self.older.get(key)
+        if ids is None:
+            ids = self.piece_ids(key)
+            if len(ids) == 4:
+                ids = self.single.setdefault(ids, ids)
+        self[key] = ids
         return ids
 
     def piece_ids(self, key: str) -> bytes:
@@ -98,6 +106,7 @@ class PieceEncoder(dict):
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a whole text as uint32; a null text has none."""
         if len(self) > MEMO_PIECES:
+            self.older = dict(self)
             self.clear()
         return np.frombuffer(b"".join(map(self.__getitem__, cut(text or ""))), np.uint32)
 
