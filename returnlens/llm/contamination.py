@@ -24,13 +24,13 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def with_shingles(df: DataFrame, name: str, exact: bool) -> DataFrame:
-    """A row for every five-word shingle of the array column _words, as text or as a 64-bit hash."""
-    parts = [lambda i, k=k: F.get("_words", i + k) for k in range(SHINGLE)]
+def with_shingles(df: DataFrame, name: str, exact: bool, words: int) -> DataFrame:
+    """A row for every run of so many words of the array column _words, as text or as a 64-bit hash."""
+    parts = [lambda i, k=k: F.get("_words", i + k) for k in range(words)]
     join = (lambda *w: F.concat_ws(" ", *w)) if exact else F.xxhash64
-    places = F.sequence(F.lit(0), F.size("_words") - SHINGLE)
+    places = F.sequence(F.lit(0), F.size("_words") - words)
     shingles = F.transform(places, lambda i: join(*[part(i) for part in parts]))
-    return df.where(F.size("_words") >= SHINGLE).withColumn(name, F.explode(shingles)).drop("_words")
+    return df.where(F.size("_words") >= words).withColumn(name, F.explode(shingles)).drop("_words")
 
 
 def sketch_size(size: Column, share: float) -> Column:
@@ -44,25 +44,38 @@ def find_leaks(
     docs: DataFrame, items: DataFrame, text_col: str = "text", item_id: str = "item_id", item_text: str = "text", share: float = 0.8
 ) -> DataFrame:
     """text_key (see text_key()) and leaks, an array of (item_id, containment) by item, for every
-    distinct text that holds at least the given share of an item's distinct shingles. Items and
-    texts of fewer than five words hold no shingle and never match; items with equal ids are
-    looked for as one."""
-    own = with_shingles(items.select(F.col(item_id).alias("item"), words_of(F.col(item_text)).alias("_words")), "shingle", exact=True)
+    distinct text that holds at least the given share of an item's distinct shingles. An item of
+    fewer than five words is one shingle, found where these words stand in a row. Items without
+    words never match. Items with equal ids are looked for as one, but for those of fewer than five
+    words, where one of them is enough."""
+    worded = items.select(F.col(item_id).alias("item"), words_of(F.col(item_text)).alias("_words"))
+    sized = worded.withColumn("words", F.least(F.size("_words"), F.lit(SHINGLE))).where("words > 0")
+    lengths = sorted(row[0] for row in sized.select("words").distinct().collect())  # five at most
+    parts = [shared_shingles(docs, sized.where(F.col("words") == n).drop("words"), text_col, share, n) for n in lengths or [SHINGLE]]
+    shared = parts[0]
+    for part in parts[1:]:
+        shared = shared.union(part)
+    best = shared.groupBy("text_key", "item").agg(F.max("containment").alias("containment"))
+    leak = F.struct(F.col("item").alias(item_id), "containment")
+    return best.groupBy("text_key").agg(F.array_sort(F.collect_list(leak)).alias("leaks"))
+
+
+def shared_shingles(docs: DataFrame, items: DataFrame, text_col: str, share: float, words: int) -> DataFrame:
+    """text_key, item and containment where a text holds the given share of an item's shingles of so
+    many words. Takes columns item and _words."""
+    own = with_shingles(items, "shingle", exact=True, words=words)
     item_shingles = stored(own.distinct().withColumn("size", F.count("*").over(Window.partitionBy("item"))), "items")
-    hashed = F.array_sort(F.collect_set(F.xxhash64(*[F.get(F.split("shingle", " "), F.lit(k)) for k in range(SHINGLE)])))
+    hashed = F.array_sort(F.collect_set(F.xxhash64(*[F.get(F.split("shingle", " "), F.lit(k)) for k in range(words)])))
     sketches = item_shingles.groupBy("item").agg(hashed.alias("hashes"))
     index = sketches.select("item", F.explode(F.slice("hashes", F.lit(1), sketch_size(F.size("hashes"), share))).alias("hash"))
     keyed = docs.select(text_key(F.col(text_col)).alias("text_key"), words_of(F.col(text_col)).alias("_words"))
-    looked_up = join_small(with_shingles(keyed, "hash", exact=False), index.select("hash").distinct(), "hash", max_rows=MAX_BROADCAST)
+    looked_up = join_small(with_shingles(keyed, "hash", exact=False, words=words), index.select("hash").distinct(), "hash", max_rows=MAX_BROADCAST)
     candidates = stored(looked_up.select("text_key").distinct(), "candidates")
     texts = join_small(docs.select(text_key(F.col(text_col)).alias("text_key"), F.col(text_col).alias("_text")), candidates, "text_key", "left_semi", MAX_BROADCAST)
-    inside = join_small(
-        with_shingles(texts.select("text_key", words_of(F.col("_text")).alias("_words")), "shingle", exact=True), item_shingles, "shingle", max_rows=MAX_BROADCAST
-    )
+    found = with_shingles(texts.select("text_key", words_of(F.col("_text")).alias("_words")), "shingle", exact=True, words=words)
+    inside = join_small(found, item_shingles, "shingle", max_rows=MAX_BROADCAST)
     shared = inside.distinct().groupBy("text_key", "item", "size").agg(F.count("*").alias("shared"))
-    verified = shared.where(F.col("shared") >= share * F.col("size") - 1e-9)
-    leak = F.struct(F.col("item").alias(item_id), (F.col("shared") / F.col("size")).alias("containment"))
-    return verified.groupBy("text_key").agg(F.array_sort(F.collect_list(leak)).alias("leaks"))
+    return shared.where(F.col("shared") >= share * F.col("size") - 1e-9).select("text_key", "item", (F.col("shared") / F.col("size")).alias("containment"))
 
 
 def text_key(text: Column) -> Column:
