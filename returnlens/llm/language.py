@@ -20,6 +20,7 @@ from returnlens.llm.sampling import bounded_rows_by_group
 
 BUCKET_BITS = 14
 UNKNOWN = "und"
+SCORED_TOGETHER = 64  # texts whose counts are held and scored at once
 BLOCK = 1 << 20  # characters hashed at a time, so that very long texts need little memory
 FACTORS = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], np.uint32)  # odd multipliers, one a place
 
@@ -92,15 +93,27 @@ def fit_languages(
     )
 
 
-def identify(text: str | None, model: LanguageModel) -> tuple[str, float]:
-    """The likeliest language of a text and its posterior probability."""
-    if not text or not model.languages or not any(map(str.isalpha, text)):
-        return UNKNOWN, 0.0
-    counts = gram_counts(text)
-    at = np.flatnonzero(counts)
-    score = model.log_prior + counts[at] @ model.log_prob[at]
-    likely = np.exp(score - score.max())
-    return model.languages[int(score.argmax())], float(likely.max() / likely.sum())
+def identify(texts: list[str | None], model: LanguageModel) -> list[tuple[str, float]]:
+    """The likeliest language of each text and its posterior probability. The n-gram counts of many
+    texts stand one after another and are scored in one pass over the matrix rows they name."""
+    found = [(UNKNOWN, 0.0)] * len(texts)
+    known = [i for i, text in enumerate(texts) if text and model.languages and any(map(str.isalpha, text))]
+    for start in range(0, len(known), SCORED_TOGETHER):
+        rows = known[start : start + SCORED_TOGETHER]
+        buckets, counts = [], []
+        for i in rows:
+            dense = gram_counts(texts[i])
+            buckets.append(np.flatnonzero(dense))
+            counts.append(dense[buckets[-1]])
+        sizes = np.array([len(b) for b in buckets])
+        parts = model.log_prob[np.concatenate(buckets)] * np.concatenate(counts)[:, None]
+        scores = model.log_prior + np.add.reduceat(parts, np.cumsum(sizes) - sizes)
+        likely = np.exp(scores - scores.max(axis=1, keepdims=True))
+        best = scores.argmax(axis=1)
+        shares = likely.max(axis=1) / likely.sum(axis=1)
+        for i, language, share in zip(rows, best, shares, strict=True):
+            found[i] = model.languages[int(language)], float(share)
+    return found
 
 
 def add_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -109,7 +122,7 @@ def add_language(docs: DataFrame, model: LanguageModel, text_col: str = "text")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([identify(t, shared.value) for t in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame(identify(list(texts), shared.value), columns=["lang_pred", "score"])
 
     # Marked as not deterministic so that a later filter on the result does not run it twice.
     predicted = F.pandas_udf(predict, "lang_pred string, score double").asNondeterministic()
