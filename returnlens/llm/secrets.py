@@ -37,9 +37,16 @@ ENCODINGS = [
     ("base64", r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[0-9A-Za-z+/]+$", UPPER + LOWER + DIGITS + "+/"),
     ("base64", r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[0-9A-Za-z_-]+$", UPPER + LOWER + DIGITS + "-_"),
 ]
+BLOCK = 100  # array entries handled together, so that work grows in proportion to a text's findings
 STEPS, MOST = 20, 12  # test values are counted in steps of 1/20 up to 12
 
 
+def in_blocks(values: Column) -> Column:
+    """An array cut into arrays of BLOCK entries."""
+    last = F.floor((F.size(values) - 1) / BLOCK).cast("int")
+    return F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.slice(values, i * BLOCK + 1, BLOCK))
+
+
 def spans_of(text: Column, pattern: str, group: int, least: int, kind: str, rank: int) -> Column:
     """Leftmost matches that don't overlap, as an array of (start, rank, end, kind, value) in code
     points; a match whose group is shorter than least takes its place but is left out."""
@@ -66,8 +73,33 @@ def spans_of(text: Column, pattern: str, group: int, least: int, kind: str, rank
         ).otherwise(state["spans"])
         return F.struct(end.alias("at"), found.alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(steps, start, step, lambda s: s["spans"])).otherwise(none)
+    def block(state: Column, part: Column) -> Column:
+        own = F.aggregate(part, F.struct(state["at"].alias("at"), none.alias("spans")), step)
+        # Appending copies the array, so it holds one entry a block.
+        return F.transform(F.array(own), lambda x: F.struct(x["at"].alias("at"), F.concat(state["spans"], F.array(x["spans"])).alias("spans")))[0]
+
+    start = F.struct(F.lit(0).alias("at"), F.array(none).alias("spans"))
+    return F.when(text.rlike(pattern), F.aggregate(in_blocks(steps), start, block, lambda s: F.flatten(s["spans"]))).otherwise(none)
+
+
+def without_overlaps(tokens: Column, known: Column) -> Column:
+    """The tokens whose span touches no known finding. Each block of tokens is compared with the
+    blocks of findings that reach into it."""
+
+    def meets(a: Column, b: Column) -> Column:
+        return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+    def around(spans: Column) -> Column:
+        return F.struct(F.array_min(F.transform(spans, lambda s: s["start"])).alias("start"), F.array_max(F.transform(spans, lambda s: s["end"])).alias("end"))
+
+    blocks = F.transform(in_blocks(known), lambda spans: F.struct(around(spans).alias("range"), spans.alias("spans")))
+
+    def clear(part: Column) -> Column:
+        own = around(F.transform(part, lambda t: t["span"]))
+        near = F.flatten(F.transform(F.filter(blocks, lambda b: meets(b["range"], own)), lambda b: b["spans"]))
+        return F.filter(part, lambda t: ~F.exists(near, lambda b: meets(b, t["span"])))
+
+    return F.when(F.size(known) == 0, tokens).otherwise(F.flatten(F.transform(in_blocks(tokens), clear)))
 
 
 def deviations(token: Column, alphabet: str) -> tuple[Column, Column]:
@@ -146,12 +178,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", keep: list[str] | None
         "secrets",
     )
 
-    def is_open(t: Column) -> Column:
-        clear = ~F.exists("_known", lambda b: (b["start"] < t["span"]["end"]) & (t["span"]["start"] < b["end"]))
-        return t["test"].isNotNull() & clear
-
-    open_tokens = F.filter("_tokens", is_open)
-    repeats, order = dismissed_from(found.select(F.explode(open_tokens).alias("t")).select("t.test.*"), max_false)
-    secret = F.filter(open_tokens, lambda t: (t["test"]["repeats"] < repeats) & (t["test"]["order"] < order))
+    found = found.withColumn("_tokens", without_overlaps(F.filter("_tokens", lambda t: t["test"].isNotNull()), F.col("_known")))
+    repeats, order = dismissed_from(found.select(F.explode("_tokens").alias("t")).select("t.test.*"), max_false)
+    secret = F.filter("_tokens", lambda t: (t["test"]["repeats"] < repeats) & (t["test"]["order"] < order))
     random = F.transform(secret, lambda t: t["span"])
     return found.select(*[F.col(c) for c in keep], F.array_sort(F.concat("_known", random)).alias("secrets"))
