@@ -1,8 +1,10 @@
 """Licence scans: which known licence notices and texts a document holds, how completely and where.
 
-All short word runs of every template form an inverted index. A changed word breaks few runs, so a
-notice that is complete enough always keeps some of them; places where enough runs lie on about the
-same diagonal are aligned with the template inside a band around that diagonal, which gives the
+Fingerprints of the templates, hashes of short word runs, form an inverted index. They are winnowed:
+of every few neighbouring runs the one with the least hash is kept, in templates and texts alike, so
+that equal stretches keep equal runs. A notice that is complete enough always has such a stretch; in
+short templates it may be too short, and these are indexed with all their runs. Places where enough
+fingerprints lie on about the same diagonal are aligned with the template inside a band around that diagonal, which gives the
 matched share and the span. SPDX licence tags are read as they stand.
 """
 
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from returnlens.llm.words import MULTIPLIER, word_hashes
 
 GRAM = 3
+WINDOW = 2  # neighbouring runs of which one is kept
 SHORT = 6  # templates of fewer words are found by runs of two: one changed word in five leaves no three
 BAND = 8  # words a match may drift from its diagonal, and one more for every 50 words of the template
 FILTER_BITS = 20
@@ -51,34 +54,55 @@ def gram_hashes(words: np.ndarray, gram: int = GRAM) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
+def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
+    """Places of the fingerprints: the last least hash of every window."""
+    if window == 1 or len(hashes) < window:
+        return np.arange(len(hashes))
+    views = np.lib.stride_tricks.sliding_window_view(hashes, window)[:, ::-1]
+    return np.unique(np.arange(len(views)) + window - 1 - views.argmin(axis=1))
+
+
+def changes_allowed(size: int, min_coverage: float) -> int:
+    """Words of a template that a match may lack."""
+    return size - int(np.ceil(min_coverage * size - 1e-9))
+
+
+def window_for(size: int, min_coverage: float) -> int:
+    """WINDOW if the longest unchanged stretch of every match holds a whole window of runs, else 1."""
+    changed = changes_allowed(size, min_coverage)
+    return WINDOW if -(-(size - changed) // (changed + 1)) >= GRAM + WINDOW - 1 else 1
+
+
 @dataclass(frozen=True)
 class LicenseIndex:
     names: list[str]
     words: list[np.ndarray]  # word hashes by template
-    runs: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
-    # By run length: sorted hashes, their templates and places, and which low bits occur among them.
+    min_coverage: float  # share of a template's words that a match has
+    runs: dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+    # By run length and window: sorted hashes, their templates and places, and which low bits occur.
 
 
-def build_index(notices: dict[str, list[str]] | None = None) -> LicenseIndex:
+def build_index(notices: dict[str, list[str]] | None = None, min_coverage: float = 0.8) -> LicenseIndex:
     """The inverted index of templates given as {licence: [notice text]}, by default the known ones.
     Notices of fewer than two words can't be found."""
     names, words = [], []
-    found: dict[int, list[tuple[int, int, int]]] = {2: [], GRAM: []}
+    found: dict[tuple[int, int], list[tuple[int, int, int]]] = {(2, 1): [], (GRAM, 1): [], (GRAM, WINDOW): []}
     for name, texts in (known_notices() if notices is None else notices).items():
         for text in texts:
             own = word_hashes(text.encode())[0]
-            gram = 2 if len(own) < SHORT else GRAM
-            found[gram] += [(int(h), len(names), p) for p, h in enumerate(gram_hashes(own, gram))]
+            gram, window = (2, 1) if len(own) < SHORT else (GRAM, window_for(len(own), min_coverage))
+            hashes = gram_hashes(own, gram)
+            found[gram, window] += [(int(hashes[p]), len(names), p) for p in winnow(hashes, window).tolist()]
             names.append(name)
             words.append(own)
     runs = {}
-    for gram, rows in found.items():
+    for kind, rows in found.items():
         rows.sort()
         hashes = np.array([r[0] for r in rows], np.uint64)
         present = np.zeros(1 << FILTER_BITS, bool)
         present[hashes & np.uint64((1 << FILTER_BITS) - 1)] = True
-        runs[gram] = hashes, np.array([r[1] for r in rows], int), np.array([r[2] for r in rows], int), present
-    return LicenseIndex(names, words, runs)
+        runs[kind] = hashes, np.array([r[1] for r in rows], int), np.array([r[2] for r in rows], int), present
+    return LicenseIndex(names, words, min_coverage, runs)
 
 
 def align(template: np.ndarray, words: np.ndarray, begin: int, band: int) -> tuple[int, int, int]:
@@ -114,8 +138,9 @@ def places_of(template: np.ndarray, words: np.ndarray, at: np.ndarray, place: np
     place are where its runs begin in the text and in the template."""
     m = len(template)
     band = BAND + m // 50
-    changed = m - int(np.ceil(min_coverage * m - 1e-9))
-    needed = max(1, m - GRAM + 1 - GRAM * changed - 2 * band)  # runs that a match keeps at least
+    changed, window = changes_allowed(m, min_coverage), window_for(m, min_coverage)
+    # Fingerprints that a match keeps at least: a stretch of n runs has one for every whole window.
+    needed = max(1, -(-(m - changed - (GRAM + window - 2) * (changed + 1)) // window) - 2 * band)
     diagonal = at - place
     ordered = np.sort(diagonal)
     near = np.searchsorted(ordered, diagonal + band, "right") - np.searchsorted(ordered, diagonal - band, "left")
@@ -132,15 +157,16 @@ def places_of(template: np.ndarray, words: np.ndarray, at: np.ndarray, place: np
             free[a:b] = 0
 
 
-def find_licenses(text: str | None, index: LicenseIndex, min_coverage: float = 0.8) -> Iterator[tuple[str, float, int, int]]:
+def find_licenses(text: str | None, index: LicenseIndex) -> Iterator[tuple[str, float, int, int]]:
     """Licence, matched share of its notice, first and end character of every notice in a text. Of
     overlapping notices the one with the most matched words counts, then the most complete one."""
     raw = (text or "").encode("utf-8", "replace")
     words, starts, ends = word_hashes(raw)
     hits = []
-    for gram, (known, template, place, present) in index.runs.items():
+    for (gram, window), (known, template, place, present) in index.runs.items():
         hashes = gram_hashes(words, gram)
-        near = np.flatnonzero(present[hashes & np.uint64((1 << FILTER_BITS) - 1)])
+        near = winnow(hashes, window)
+        near = near[present[hashes[near] & np.uint64((1 << FILTER_BITS) - 1)]]
         low = np.searchsorted(known, hashes[near], "left")
         sizes = np.searchsorted(known, hashes[near], "right") - low
         k = np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
@@ -150,7 +176,7 @@ def find_licenses(text: str | None, index: LicenseIndex, min_coverage: float = 0
     for t in np.unique(number).tolist():
         own = number == t
         size = len(index.words[t])
-        found += [(-n, -n / size, a, b, index.names[t]) for n, a, b in places_of(index.words[t], words, at[own], place[own], min_coverage)]
+        found += [(-n, -n / size, a, b, index.names[t]) for n, a, b in places_of(index.words[t], words, at[own], place[own], index.min_coverage)]
     taken = np.zeros(len(words), bool)
     spans = []
     for _, share, a, b, name in sorted(found):
@@ -168,12 +194,12 @@ def find_licenses(text: str | None, index: LicenseIndex, min_coverage: float = 0
 
 def scan_licenses(docs: DataFrame, index: LicenseIndex | None = None, text_col: str = "text", min_coverage: float = 0.8) -> DataFrame:
     """All rows and columns of docs with licenses, an array of (license, coverage, span_start,
-    span_end) by place; a column of that name is replaced. Null and empty texts have none."""
-    shared = docs.sparkSession.sparkContext.broadcast(index or build_index())
+    span_end) by place; a column of that name is replaced. An index of one's own brings its own coverage. Null and empty texts have none."""
+    shared = docs.sparkSession.sparkContext.broadcast(index or build_index(min_coverage=min_coverage))
 
     def scan(texts: pd.Series) -> pd.Series:
         names = ("license", "coverage", "span_start", "span_end")
-        return pd.Series([[dict(zip(names, x, strict=True)) for x in find_licenses(t, shared.value, min_coverage)] for t in texts])
+        return pd.Series([[dict(zip(names, x, strict=True)) for x in find_licenses(t, shared.value)] for t in texts])
 
     kind = "array<struct<license:string,coverage:double,span_start:long,span_end:long>>"
     return docs.withColumn("licenses", F.pandas_udf(scan, kind).asNondeterministic()(F.col(text_col).cast("string")))
