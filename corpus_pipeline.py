@@ -18,16 +18,22 @@ from returnlens.llm.queries import pack_table, read_table
 from returnlens.session import stored
 
 
+def whole(docs: DataFrame) -> DataFrame:
+    """Each document as one value beside its id and text, so that no column an operator adds can
+    touch its own."""
+    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language is recognised: texts without letters, or as likely in another
     language, go."""
-    named = add_language(docs, fit_languages(docs))
-    return named.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(docs.columns)
+    named = add_language(whole(docs), fit_languages(docs))
+    return named.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select("document.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of every group of exact copies, the one with the smallest id."""
-    return mark_copies(docs).where("kept").select(docs.columns)
+    return mark_copies(whole(docs), carry=["document"]).where("kept").select("document.*")
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,7 +43,8 @@ def drop_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return mark_leaks(docs, read_table(spark, tables_dir, "benchmark")).where("leaks is null").select(docs.columns)
+    marked = mark_leaks(whole(docs), read_table(spark, tables_dir, "benchmark"))
+    return marked.where("leaks is null").select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
