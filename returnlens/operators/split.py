@@ -79,3 +79,15 @@ def split_stratified(
     inside = Window.partitionBy(label).orderBy("_h", *cols, "_copy")
     ranked = keyed.filter(~outside).select(*cols, (F.row_number().over(inside) <= need).alias(out))
     return decided.unionByName(ranked)
+
+
+def stratified_folds(df: DataFrame, label: str, folds: int, seed: int = 42, out: str = "fold") -> DataFrame:
+    """df with a fold from 0 on; every fold has the same share of each label value."""
+    rest, done = df, None
+    for k in range(folds - 1):
+        parted = split_stratified(rest, label, 1 / (folds - k), seed + k, out="_held")
+        own = parted.where("_held").drop("_held").withColumn(out, F.lit(k))
+        done = own if done is None else done.unionByName(own)
+        rest = parted.where("not _held").drop("_held")
+    last = rest.withColumn(out, F.lit(folds - 1))
+    return last if done is None else done.unionByName(last)
