@@ -4,15 +4,21 @@ PageRank, connected components, modularity and Louvain communities written onto
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from returnlens.operators import algorithms as A
 from returnlens.operators import explore as E
 from returnlens.operators.explore import rank_top
-from returnlens.operators.graph import OrderGraph, with_graph
+from returnlens.operators.graph import OrderGraph, build_graph, with_graph
 from returnlens.plans.reports import cleaned, graph_of
-from returnlens.session import run_folder
+from returnlens.session import run_folder, stored
+from returnlens.sources.tables import read_people
+
+
+def stored_graph_of(spark: SparkSession, tables_dir: str) -> OrderGraph:
+    """The order graph over clean lines that are stored once, for jobs that read it several times."""
+    return build_graph(stored(cleaned(spark, tables_dir), "clean-lines"), read_people(spark, tables_dir))
 
 
 def co_purchase_graph(graph: OrderGraph) -> DataFrame:
@@ -25,7 +31,7 @@ def co_purchase_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_co_purchase_pairs(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The n product pairs bought together most often, with product names."""
-    graph = graph_of(spark, tables_dir)
+    graph = stored_graph_of(spark, tables_dir)
     pairs = co_purchase_graph(graph)
     ordering = [F.col("weight").desc(), F.col("src").asc(), F.col("dst").asc()]
     top = rank_top(pairs, n, ordering, ["src", "dst", "weight"])
@@ -47,26 +53,31 @@ def recommend_products(spark: SparkSession, tables_dir: str, n: int = 5) -> Data
 
 
 def co_purchase_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    graph = graph_of(spark, tables_dir)
+    graph = stored_graph_of(spark, tables_dir)
     comps = A.connected_components(graph.products.select("id"), co_purchase_graph(graph))
     return comps.select(F.col("id").alias("product_id"), "component")
 
 
+ORDER, PRODUCT = "order ", "product "  # an order and a product with the same id are different nodes
+
+
+def order_product_edges(graph: OrderGraph) -> DataFrame:
+    """The contains edges with ids that name their kind."""
+    return graph.contains.withColumns({"src": F.concat(F.lit(ORDER), "src"), "dst": F.concat(F.lit(PRODUCT), "dst")})
+
+
 def sales_pagerank(graph: OrderGraph) -> DataFrame:
     """Sales-weighted PageRank on the order-product graph (edges with positive sales, both
     directions), reported for every product node."""
-    kept = graph.contains.filter(F.col("sales") > 0).select("src", "dst", F.col("sales").alias("weight"))
-    edges = A.symmetric(kept)
-    nodes = kept.select(F.col("src").alias("id")).unionByName(graph.products.select("id")).distinct()
-    ranks = A.pagerank(nodes, edges)
-    return graph.products.select(F.col("id")).join(ranks, "id", "left").select(
-        F.col("id").alias("product_id"), F.coalesce("pr_score", F.lit(0.15)).alias("pr_score")
-    )
+    kept = stored(order_product_edges(graph).where("sales > 0").select("src", "dst", F.col("sales").alias("weight")), "sales-edges")
+    products = graph.products.select("id", F.concat(F.lit(PRODUCT), "id").alias("node"))
+    ranks = A.pagerank(products.select(F.col("node").alias("id")), A.symmetric(kept)).withColumnRenamed("id", "node")
+    return products.join(ranks, "node").select(F.col("id").alias("product_id"), "pr_score")
 
 
 def pagerank_products_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales-weighted PageRank of products, stored onto the product nodes as pr_score."""
-    graph = graph_of(spark, tables_dir)
+    graph = stored_graph_of(spark, tables_dir)
     scores = sales_pagerank(graph)
     path = f"{run_folder(spark, 'product-scores')}/nodes_product"
     graph.products.join(scores.withColumnRenamed("product_id", "id"), "id", "left").write.parquet(path)
@@ -74,7 +85,7 @@ def pagerank_products_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pagerank_co_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
-    graph = graph_of(spark, tables_dir)
+    graph = stored_graph_of(spark, tables_dir)
     edges = A.symmetric(co_purchase_graph(graph))
     ranks = A.pagerank(graph.products.select("id"), edges)
     return ranks.select(F.col("id").alias("product_id"), "pr_score")
@@ -83,7 +94,7 @@ def pagerank_co_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
 def modularity_by_sub_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Modularity of the weighted co-purchase graph with products grouped by sub-category;
     a product without sub-category is its own community."""
-    graph = graph_of(spark, tables_dir)
+    graph = stored_graph_of(spark, tables_dir)
     community = F.struct(
         F.col("sub_category").isNull().alias("alone"),
         F.coalesce(F.col("sub_category"), F.col("id")).alias("name"),
@@ -94,7 +105,7 @@ def modularity_by_sub_category(spark: SparkSession, tables_dir: str) -> DataFram
 
 def product_nodes_with_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product nodes with the sales PageRank written back as pr_score, stored as a new table."""
-    graph = graph_of(spark, tables_dir)
+    graph = stored_graph_of(spark, tables_dir)
     scores = sales_pagerank(graph).withColumnRenamed("product_id", "id")
     path = f"{run_folder(spark, 'product-nodes')}/nodes_product"
     graph.products.join(scores, "id", "left").select("id", "name", "category", "sub_category", "pr_score").write.parquet(path)
@@ -115,33 +126,38 @@ def _store_product_property(spark: SparkSession, graph: OrderGraph, prop: DataFr
 
 
 def louvain_co_purchase_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    graph = graph_of(spark, tables_dir)
-    stored = _store_product_property(spark, graph, product_communities(graph, True), "louvain-weighted")
-    return stored.select(F.col("id").alias("product_id"), "communityId")
+    graph = stored_graph_of(spark, tables_dir)
+    scored = _store_product_property(spark, graph, product_communities(graph, True), "louvain-weighted")
+    return scored.select(F.col("id").alias("product_id"), "communityId")
 
 
 def louvain_co_purchase_unweighted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    graph = graph_of(spark, tables_dir)
-    stored = _store_product_property(spark, graph, product_communities(graph, False), "louvain-unweighted")
-    return stored.select(F.col("id").alias("product_id"), "communityId")
+    graph = stored_graph_of(spark, tables_dir)
+    scored = _store_product_property(spark, graph, product_communities(graph, False), "louvain-unweighted")
+    return scored.select(F.col("id").alias("product_id"), "communityId")
 
 
 def detect_product_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted co-purchase Louvain communities written to products, then the ten largest
     communities by member count."""
-    graph = graph_of(spark, tables_dir)
-    stored = _store_product_property(spark, graph, product_communities(graph, True), "communities")
-    return A.top_communities(stored.select("id", F.col("communityId").alias("community")), 10)
+    graph = stored_graph_of(spark, tables_dir)
+    scored = _store_product_property(spark, graph, product_communities(graph, True), "communities")
+    return A.top_communities(scored.select("id", F.col("communityId").alias("community")), 10)
 
 
 def score_product_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Graph-algorithm step: sales PageRank and unweighted Louvain communities of the
     order-product (contains) graph, both written onto product nodes."""
-    graph = graph_of(spark, tables_dir)
+    graph = stored_graph_of(spark, tables_dir)
     scores = sales_pagerank(graph).withColumnRenamed("product_id", "id")
-    contains = graph.contains.select("src", "dst")
-    nodes = contains.select(F.col("src").alias("id")).unionByName(graph.products.select("id")).distinct()
-    comm = A.louvain(nodes, contains, weight=None).select("id", F.col("community").alias("communityId"))
+    contains = order_product_edges(graph).select("src", "dst")
+    products = graph.products.select(F.concat(F.lit(PRODUCT), "id").alias("id"))
+    nodes = contains.select(F.col("src").alias("id")).unionByName(products).distinct()
+    found = A.louvain(nodes, contains, weight=None).where(F.col("id").startswith(PRODUCT))
+    # A community is named by its smallest product.
+    smallest = Window.partitionBy("community")
+    product = F.substr("id", F.lit(len(PRODUCT) + 1))
+    comm = found.select("community", product.alias("id")).select("id", F.min("id").over(smallest).alias("communityId"))
     path = f"{run_folder(spark, 'scored-products')}/nodes_product"
     graph.products.join(scores, "id", "left").join(comm, "id", "left").write.parquet(path)
     return spark.read.parquet(path)

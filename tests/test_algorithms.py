@@ -184,3 +184,42 @@ def test_join_in_blocks_equals_a_plain_join(spark):
     right = spark.range(90).selectExpr("if(id < 60, 0, id % 9) as k", "id as b")
     found = join_in_blocks(left, right, "k", block_rows=11)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, left.join(right, "k").collect()))
+
+
+@pytest.mark.parametrize("block_edges", [10**6, 60])
+def test_no_single_move_improves_louvain_communities(spark, block_edges):
+    """On a random graph, with all nodes in one block and in several."""
+    rng = random.Random(block_edges)
+    nodes = [f"n{i:02}" for i in range(60)]
+    edges = {}
+    for _ in range(240):
+        a, b = sorted(rng.sample(range(60), 2))
+        if a % 4 == b % 4 or rng.random() < 0.3:
+            edges[nodes[a], nodes[b]] = float(rng.randint(1, 5))
+    rows = [(a, b, w) for (a, b), w in edges.items()]
+    got = A.louvain(
+        spark.createDataFrame([(n,) for n in nodes], "id string"),
+        spark.createDataFrame(rows, "src string, dst string, weight double"),
+        block_edges=block_edges,
+    )
+    community = {r["id"]: r["community"] for r in got.collect()}
+    assert set(community) == set(nodes)
+    assert all(c == min(n for n in nodes if community[n] == c) for c in community.values())
+    reached = brute_modularity(rows, community)
+    for n in nodes:
+        for other in set(community.values()):
+            assert brute_modularity(rows, community | {n: other}) <= reached + 1e-6
+    assert reached > brute_modularity(rows, {n: i % 4 for i, n in enumerate(nodes)}) - 0.02
+
+
+def test_binned_auc_with_an_outlier(spark):
+    rng = random.Random(4)
+    rows = [(int(rng.random() < 0.3), rng.gauss(0, 1)) for _ in range(20_000)]
+    rows = [(y, s + y) for y, s in rows] + [(0, 1e9), (1, -1e9)] + [(i % 2, 0.25) for i in range(5000)]
+    df = spark.createDataFrame(rows, "returned_flag int, score double")
+    exact, binned = EV.roc_auc(df).first(), EV.roc_auc_binned(df).first()
+    assert abs(exact["auc"] - binned["auc"]) < 0.001
+    assert exact["positives"] == binned["positives"] and exact["negatives"] == binned["negatives"]
+    assert EV.roc_auc_binned(df.where("false")).first()["auc"] is None
+    by_group = EV.roc_auc_by_group(df.selectExpr("*", "1 AS g"), ["g"], "returned_flag", "score").first()["auc"]
+    assert by_group == pytest.approx(exact["auc"], abs=1e-4)
