@@ -81,6 +81,12 @@ def attach_returns(lines: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+def row_digest():
+    """A digest of a whole raw line, the same for exact copies only."""
+    values = [F.unix_micros(c).alias(c) if c == "loaded_at" else F.col(c) for c in RAW_COLUMNS]
+    return F.sha2(F.to_json(F.struct(*values)).cast("binary"), 256)
+
+
 def distinct_keyed_lines(lines: DataFrame) -> DataFrame:
     """Raw lines with all keys present, exact copies kept once."""
     return drop_missing_keys(lines).dropDuplicates()
