@@ -10,6 +10,7 @@ from returnlens.operators import clean as C
 from returnlens.operators import explore as E
 from returnlens.operators import features as FT
 from returnlens.operators import graph as G
+from returnlens.operators import repair as R
 from returnlens.operators import validate as V
 from returnlens.plans import graph_jobs as GJ
 
@@ -17,6 +18,8 @@ REPORT_SQL = {
     "clean_orders": C.CLEAN_ORDERS_SQL,
     "export_clean_csv": C.CLEAN_ORDERS_SQL,
     "recover_unread_amounts": C.RECOVER_UNREAD_AMOUNTS_SQL,
+    "recover_unmatched_returns": R.RECOVER_UNMATCHED_RETURNS_SQL,
+    "unify_spellings": R.UNIFY_SPELLINGS_SQL,
     "parse_order_fields": C.PARSE_ORDER_FIELDS_SQL,
     "dedupe_order_lines": C.DEDUPE_ORDER_LINES_SQL,
     "returns_per_order": C.RETURNS_PER_ORDER_SQL,

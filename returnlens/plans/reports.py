@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from returnlens.operators import clean as C
 from returnlens.operators import explore as E
 from returnlens.operators import graph as G
+from returnlens.operators import repair as R
 from returnlens.operators import validate as V
 from returnlens.schema import CLEAN_ORDERS, ORDER_EXPORT_HEADERS, RETURN_EXPORT_HEADERS
-from returnlens.session import run_folder
-from returnlens.sources.csv import read_csv, read_export, write_csv
+from returnlens.session import run_folder, stored
+from returnlens.sources.csv import read_csv, read_export, read_unquoted_export, write_csv
 from returnlens.sources.tables import read_order_lines, read_order_returns, read_people
 
 
@@ -38,14 +39,57 @@ def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def clean_headed_export(spark: SparkSession, orders: str, returns: str, output: str) -> DataFrame:
+def order_headers(load_times: bool) -> dict[str, str]:
+    """Headers of an order export, with or without the time that a line landed."""
+    return {header: column for header, column in ORDER_EXPORT_HEADERS.items() if load_times or column != "loaded_at"}
+
+
+def clean_headed_export(spark: SparkSession, orders: str, returns: str, output: str, load_times: bool = True) -> DataFrame:
     """Clean the order and return exports as they come, headed CSV files with their original column
-    names, and write orders_clean as headed CSV to the new folder output; returns what it holds."""
-    lines = read_export(spark, orders, ORDER_EXPORT_HEADERS)
+    names, and write orders_clean as headed CSV to the new folder output; returns what it holds.
+    Without load_times the order export needs no Loaded At column, and later deliveries of a line
+    count as copies."""
+    lines = read_export(spark, orders, order_headers(load_times))
     write_csv(C.clean_orders(lines, read_export(spark, returns, RETURN_EXPORT_HEADERS)), output)
     return read_csv(spark, output, CLEAN_ORDERS)
 
 
+def clean_damaged_export(spark: SparkSession, orders: str, returns: DataFrame, output: str) -> DataFrame:
+    """Clean an order export without quotes and load times in which commas and line breaks inside
+    values have damaged lines. The new folder output receives orders_clean, from the good lines, and
+    damaged_lines, with each line's file and unchanged text; returns the cleaned table."""
+    good, damaged = read_unquoted_export(spark, orders, order_headers(load_times=False))
+    damaged.write.parquet(f"{output}/damaged_lines")
+    C.clean_orders(good, returns).write.parquet(f"{output}/orders_clean")
+    return spark.read.parquet(f"{output}/orders_clean")
+
+
+def recover_unmatched_returns(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Bring return records whose order id is misspelt by case or outer spaces back to their order.
+    Stores the cleaned table with the repaired counts as orders_clean and the return records that still
+    have no order as unmatched_returns, in output or a new folder; returns one row per misspelt id."""
+    folder = output or run_folder(spark, "recovered-returns")
+    clean, returns = stored(cleaned(spark, tables_dir), "clean-lines"), read_order_returns(spark, tables_dir)
+    R.recovered_returns(clean, returns).write.parquet(f"{folder}/recovered")
+    recovered = spark.read.parquet(f"{folder}/recovered")
+    R.with_recovered_returns(clean, recovered).write.parquet(f"{folder}/orders_clean")
+    lost = recovered.where("matched_order_id is null").select("order_id")
+    left = returns.where("order_id is null").unionByName(returns.join(lost, "order_id", "left_semi"))
+    left.write.parquet(f"{folder}/unmatched_returns")
+    return recovered
+
+
+def unify_spellings(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Give each ship mode, segment, region, category and sub-category one spelling. Stores the cleaned
+    table with standard spellings as orders_clean, in output or a new folder; returns the changes."""
+    folder = output or run_folder(spark, "unified")
+    clean = stored(cleaned(spark, tables_dir), "clean-lines")
+    R.spelling_changes(clean).write.parquet(f"{folder}/spellings")
+    changes = spark.read.parquet(f"{folder}/spellings")
+    R.with_standard_spellings(clean, changes).write.parquet(f"{folder}/orders_clean")
+    return changes
+
+
 def recover_unread_amounts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Report every amount text that cleaning can't read, with the amount it stands for if that is
     clear. Stores the cleaned table with recovered amounts as orders_clean and the raw lines with an

@@ -295,6 +295,48 @@ def score_orders_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_orders(spark, tables_dir, folder)
 
 
+def best_f1_threshold(scored: DataFrame, label: str = "returned_flag", score: str = "predicted_proba") -> float:
+    """The score with the largest F1 of the rule score >= threshold, the largest in ties; 0.5 without
+    positive rows."""
+    counts = EV.running_totals(EV.score_counts(scored, label, score), "score", ["pos", "neg"], descending=True)
+    positives = scored.where(F.col(label) == 1).count()
+    f1 = 2 * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg") + F.lit(positives))
+    best = counts.agg(F.max(F.struct(f1.alias("f1"), "score"))["score"]).first()[0]
+    return best if positives else 0.5
+
+
+def tune_return_threshold(spark: SparkSession, tables_dir: str, model_folder: str | None = None, settings: M.BoostedSettings = FIXED_SETTINGS) -> DataFrame:
+    """Choose the decision threshold without test lines and compare it with 0.5 on them.
+
+    Each third of the training lines is scored by boosted trees, and customer and product rates, that
+    learned from the other two; the threshold has the largest F1 over these scores. The model fitted on
+    all training lines is stored with it in model_folder, or a new folder."""
+    folder = model_folder or run_folder(spark, "tuned-return-model")
+    split = stored(stratified_split_of(spark, tables_dir), "sides")
+    lines = stored(SP.stratified_folds(split.where("not is_test").drop("is_test"), "returned_flag", 3, SEED), "folds")
+    scores = []
+    for fold in range(3):
+        part = training_set(lines.withColumn("is_test", F.col("fold") == fold).drop("fold"))
+        model = M.boosted_classifier(settings, "weight", SEED).fit(part.train)
+        scores.append(stored(M.probability_of_return(model.transform(part.test)).select("returned_flag", "predicted_proba"), "fold-scores"))
+    tuned = best_f1_threshold(scores[0].unionByName(scores[1]).unionByName(scores[2]))
+    ts = training_set(split)
+    model = M.boosted_classifier(settings, "weight", SEED).fit(ts.train)
+    store_model(folder, ts, model)
+    tested = stored(M.probability_of_return(model.transform(ts.test)).select("returned_flag", "predicted_proba"), "test-scores")
+    rules = spark.createDataFrame([("default", 0.5), ("tuned", float(tuned))], "rule string, threshold double")
+    counted = []
+    for rule, threshold in (("default", 0.5), ("tuned", tuned)):
+        guess = tested.withColumn("prediction", (F.col("predicted_proba") >= F.lit(threshold)).cast("int"))
+        counted.append(EV.confusion_counts(guess).select(F.lit(rule).alias("rule"), "tp", "fp", "tn", "fn"))
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    result = rules.join(counted[0].unionByName(counted[1]), "rule").withColumns(
+        {"precision": F.try_divide(tp, tp + fp), "recall": F.try_divide(tp, tp + fn), "f1": F.try_divide(2 * tp, 2 * tp + fp + fn)}
+    )
+    result.coalesce(1).write.parquet(f"{folder}/thresholds")
+    return spark.read.parquet(f"{folder}/thresholds")
+
+
 NEW_ORDERS_FROM = "2023-01-01"
 
 

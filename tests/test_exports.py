@@ -2,9 +2,10 @@
 
 import pytest
 
+from returnlens.operators.clean import clean_orders
 from returnlens.plans import reports
 from returnlens.schema import ORDER_EXPORT_HEADERS, RETURN_EXPORT_HEADERS
-from returnlens.sources.csv import read_csv, read_export, read_text_table, write_csv
+from returnlens.sources.csv import read_csv, read_export, read_text_table, read_unquoted_export, write_csv
 from returnlens.sources.tables import read_order_lines, read_order_returns
 
 # Made-up texts that are hard to keep in CSV.
@@ -64,3 +65,25 @@ def test_recovered_amounts_fill_only_nulls(spark, data_root, tmp_path):
         gained = repaired.where(f"{field} is not null").count() - clean.where(f"{field} is not null").count()
         assert gained == recovered.get(field, 0)
     assert recovered["sales"] > 0
+
+
+def test_damaged_lines_are_set_aside(spark, tmp_path):
+    """Made-up exports whose values hold commas and line breaks, in two column orders."""
+    names = {"Order ID": "order_id", "Note": "note"}
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_bytes('Order ID,Note\n1,fine\n2,one,more\n3,broken\r\n,"\n4,two\nlines\n\n'.encode())
+    (tmp_path / "in/b.csv").write_bytes('\ufeffNote,Other,Order ID\nx,,5\nonly two,6\n'.encode())
+    good, damaged = read_unquoted_export(spark, str(tmp_path / "in"), names)
+    assert {tuple(r) for r in good.collect()} == {("1", "fine"), ("3", "broken\r"), (None, '"'), ("4", "two"), ("5", "x")}
+    found = {(r.file.rsplit("/", 1)[1], r.line) for r in damaged.collect()}
+    assert found == {("a.csv", "2,one,more"), ("a.csv", "lines"), ("a.csv", ""), ("b.csv", "only two,6")}
+    with pytest.raises(ValueError, match="lacks the columns Other"):
+        read_unquoted_export(spark, str(tmp_path / "in"), {"Note": "note", "Other": "other"})
+
+
+def test_export_without_load_times(spark, data_root, tmp_path):
+    lines, returns = read_order_lines(spark, f"{data_root}/sf0.001"), read_order_returns(spark, f"{data_root}/sf0.001")
+    write_csv(with_headers(lines, reports.order_headers(load_times=False)), str(tmp_path / "orders"))
+    write_csv(with_headers(returns, RETURN_EXPORT_HEADERS), str(tmp_path / "returns"))
+    paths = [str(tmp_path / name) for name in ("orders", "returns", "clean")]
+    assert reports.clean_headed_export(spark, *paths, load_times=False).count() == clean_orders(lines.drop("loaded_at"), returns).count()
