@@ -32,7 +32,7 @@ def co_purchase_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_co_purchase_pairs(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The n product pairs bought together most often, with product names."""
     graph = stored_graph_of(spark, tables_dir)
-    pairs = co_purchase_graph(graph)
+    pairs = A.strongest_pairs(graph.contains, n)
     ordering = [F.col("weight").desc(), F.col("src").asc(), F.col("dst").asc()]
     top = rank_top(pairs, n, ordering, ["src", "dst", "weight"])
     names = graph.products.select("id", "name")

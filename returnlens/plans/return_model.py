@@ -22,6 +22,7 @@ from returnlens.operators import features as FT
 from returnlens.operators import model as M
 from returnlens.operators import publish as PB
 from returnlens.operators import split as SP
+from returnlens.operators.explore import rank_top
 from returnlens.operators.oversample import smote
 from returnlens.plans.model_prep import SEED, TEST_FRACTION, features_of, order_split_of, stratified_split_of
 from returnlens.plans.reports import cleaned, graph_of
@@ -287,6 +288,16 @@ def boosted_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(M.top_importances(model, ts.slot_names(), 10), IMPORTANCE_SCHEMA)
 
 
+def boosted_split_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten features that decide most splits of the boosted model with fixed settings, the other
+    usual measure of importance; ties go to the smaller name."""
+    folder = run_folder(spark, "boosted-splits")
+    ts = training_set(stratified_split_of(spark, tables_dir))
+    M.boosted_classifier(FIXED_SETTINGS, "weight", SEED).fit(ts.train).write().save(folder)
+    counts = M.split_counts(spark, folder, ts.slot_names())
+    return rank_top(counts, 10, [F.col("splits").desc(), F.col("feature").asc()], ["feature", "splits"])
+
+
 def score_orders_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the boosted model with fixed settings, load it back and publish one prediction per
     order."""

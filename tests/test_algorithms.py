@@ -223,3 +223,13 @@ def test_binned_auc_with_an_outlier(spark):
     assert EV.roc_auc_binned(df.where("false")).first()["auc"] is None
     by_group = EV.roc_auc_by_group(df.selectExpr("*", "1 AS g"), ["g"], "returned_flag", "score").first()["auc"]
     assert by_group == pytest.approx(exact["auc"], abs=1e-4)
+
+
+def test_strongest_pairs_leave_out_only_lighter_ones(spark):
+    rng = random.Random(11)
+    rows = [(f"o{o}", f"p{min(int(rng.expovariate(0.08)), 150):03}") for o in range(300) for _ in range(6)]
+    contains = spark.createDataFrame(rows, "src string, dst string")
+    whole = sorted(((r.weight, r.src, r.dst) for r in A.co_purchase_pairs(contains).collect()), key=lambda x: (-x[0], x[1:]))
+    found = sorted(((r.weight, r.src, r.dst) for r in A.strongest_pairs(contains, 10, seeds=8).collect()), key=lambda x: (-x[0], x[1:]))
+    assert found == [p for p in whole if p[0] >= found[-1][0]] and 10 <= len(found) < len(whole) / 4
+    assert A.strongest_pairs(contains.limit(3), 1000).count() == A.co_purchase_pairs(contains.limit(3)).count()
