@@ -3,7 +3,8 @@
 Fingerprints of the templates, hashes of short word runs, form an inverted index. They are winnowed:
 of every few neighbouring runs the one with the least hash is kept, in templates and texts alike, so
 that equal stretches keep equal runs. A notice that is complete enough always has such a stretch; in
-short templates it may be too short, and these are indexed with all their runs. Places where enough
+short templates it may be too short, and these are indexed with all their runs. So are whole licence
+texts, which share long passages with their relatives. Places where enough
 fingerprints lie on about the same diagonal are aligned with the template inside a band around that diagonal, which gives the
 matched share and the span. SPDX licence tags are read as they stand.
 """
@@ -26,6 +27,7 @@ from returnlens.llm.words import MULTIPLIER, word_hashes
 
 GRAM = 3
 WINDOW = 2  # neighbouring runs of which one is kept
+RELATED = 400  # words from which on templates share long passages, which only all runs tell apart cheaply
 SHORT = 6  # templates of fewer words are found by runs of two: one changed word in five leaves no three
 BAND = 8  # words a match may drift from its diagonal, and one more for every 50 words of the template
 FILTER_BITS = 20
@@ -54,12 +56,20 @@ def gram_hashes(words: np.ndarray, gram: int = GRAM) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
-    """Places of the fingerprints: the last least hash of every window."""
+def winnow(hashes: np.ndarray, window: int, places: np.ndarray) -> np.ndarray:
+    """Those of the places that hold a fingerprint: the last least hash of some window."""
     if window == 1 or len(hashes) < window:
-        return np.arange(len(hashes))
-    views = np.lib.stride_tricks.sliding_window_view(hashes, window)[:, ::-1]
-    return np.unique(np.arange(len(views)) + window - 1 - views.argmin(axis=1))
+        return places
+    chosen = np.zeros(len(places), bool)
+    for start in range(window):  # the window in which the place comes after so many others
+        first = places - start
+        inside = (first >= 0) & (first + window <= len(hashes))
+        least = inside.copy()
+        for k in range(window):
+            other = hashes[np.where(inside, first + k, 0)]
+            least &= other >= hashes[places] if k <= start else other > hashes[places]
+        chosen |= least
+    return places[chosen]
 
 
 def changes_allowed(size: int, min_coverage: float) -> int:
@@ -68,9 +78,10 @@ def changes_allowed(size: int, min_coverage: float) -> int:
 
 
 def window_for(size: int, min_coverage: float) -> int:
-    """WINDOW if the longest unchanged stretch of every match holds a whole window of runs, else 1."""
+    """WINDOW if the longest unchanged stretch of every match holds a whole window of runs, else 1; 1 for
+    whole licence texts too."""
     changed = changes_allowed(size, min_coverage)
-    return WINDOW if -(-(size - changed) // (changed + 1)) >= GRAM + WINDOW - 1 else 1
+    return WINDOW if size < RELATED and -(-(size - changed) // (changed + 1)) >= GRAM + WINDOW - 1 else 1
 
 
 @dataclass(frozen=True)
@@ -92,7 +103,7 @@ def build_index(notices: dict[str, list[str]] | None = None, min_coverage: float
             own = word_hashes(text.encode())[0]
             gram, window = (2, 1) if len(own) < SHORT else (GRAM, window_for(len(own), min_coverage))
             hashes = gram_hashes(own, gram)
-            found[gram, window] += [(int(hashes[p]), len(names), p) for p in winnow(hashes, window).tolist()]
+            found[gram, window] += [(int(hashes[p]), len(names), p) for p in winnow(hashes, window, np.arange(len(hashes))).tolist()]
             names.append(name)
             words.append(own)
     runs = {}
@@ -146,8 +157,14 @@ def places_of(template: np.ndarray, words: np.ndarray, at: np.ndarray, place: np
     near = np.searchsorted(ordered, diagonal + band, "right") - np.searchsorted(ordered, diagonal - band, "left")
     free = words.copy()  # words of earlier matches become zero
     failed: set[int] = set()
+    own_runs, text_runs = (gram_hashes(x, GRAM) for x in (template, words)) if window > 1 else (None, None)
     for k in np.flatnonzero(near >= needed).tolist():
         begin = int(diagonal[k])
+        if window > 1 and begin not in failed:
+            # Fingerprints are few; before the costly alignment, count all runs that are left.
+            around = text_runs[max(0, begin - band) : max(0, begin + m + band)]
+            if np.isin(own_runs, around).sum() < len(own_runs) - GRAM * changed:
+                failed.add(begin)
         while free[at[k]] and begin not in failed:
             matched, a, b = align(template, free, begin, band)
             if matched < min_coverage * m - 1e-9:
@@ -165,8 +182,7 @@ def find_licenses(text: str | None, index: LicenseIndex) -> Iterator[tuple[str,
     hits = []
     for (gram, window), (known, template, place, present) in index.runs.items():
         hashes = gram_hashes(words, gram)
-        near = winnow(hashes, window)
-        near = near[present[hashes[near] & np.uint64((1 << FILTER_BITS) - 1)]]
+        near = winnow(hashes, window, np.flatnonzero(present[hashes & np.uint64((1 << FILTER_BITS) - 1)]))
         low = np.searchsorted(known, hashes[near], "left")
         sizes = np.searchsorted(known, hashes[near], "right") - low
         k = np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))

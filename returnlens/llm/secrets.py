@@ -11,6 +11,7 @@ The tests run as built-in functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from math import erfc, sqrt
 
@@ -41,6 +42,11 @@ BLOCK = 100  # array entries handled together, so that work grows in proportion
 STEPS, MOST = 20, 12  # test values are counted in steps of 1/20 up to 12
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value) with value computed once, however often a lambda inside refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def in_blocks(values: Column) -> Column:
     """An array cut into arrays of BLOCK entries."""
     last = F.floor((F.size(values) - 1) / BLOCK).cast("int")
@@ -76,10 +82,10 @@ def spans_of(text: Column, pattern: str, group: int, least: int, kind: str, rank
     def block(state: Column, part: Column) -> Column:
         own = F.aggregate(part, F.struct(state["at"].alias("at"), none.alias("spans")), step)
         # Appending copies the array, so it holds one entry a block.
-        return F.transform(F.array(own), lambda x: F.struct(x["at"].alias("at"), F.concat(state["spans"], F.array(x["spans"])).alias("spans")))[0]
+        return bound(own, lambda x: F.struct(x["at"].alias("at"), F.concat(state["spans"], F.array(x["spans"])).alias("spans")))
 
     start = F.struct(F.lit(0).alias("at"), F.array(none).alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(in_blocks(steps), start, block, lambda s: F.flatten(s["spans"]))).otherwise(none)
+    return F.when(text.rlike(pattern), bound(steps, lambda x: F.aggregate(in_blocks(x), start, block, lambda s: F.flatten(s["spans"])))).otherwise(none)
 
 
 def without_overlaps(tokens: Column, known: Column) -> Column:
@@ -94,12 +100,13 @@ def without_overlaps(tokens: Column, known: Column) -> Column:
 
     blocks = F.transform(in_blocks(known), lambda spans: F.struct(around(spans).alias("range"), spans.alias("spans")))
 
-    def clear(part: Column) -> Column:
+    def clear(part: Column, findings: Column) -> Column:
         own = around(F.transform(part, lambda t: t["span"]))
-        near = F.flatten(F.transform(F.filter(blocks, lambda b: meets(b["range"], own)), lambda b: b["spans"]))
-        return F.filter(part, lambda t: ~F.exists(near, lambda b: meets(b, t["span"])))
+        reaching = bound(own, lambda o: F.flatten(F.transform(F.filter(findings, lambda b: meets(b["range"], o)), lambda b: b["spans"])))
+        return bound(reaching, lambda near: F.filter(part, lambda t: ~F.exists(near, lambda b: meets(b, t["span"]))))
 
-    return F.when(F.size(known) == 0, tokens).otherwise(F.flatten(F.transform(in_blocks(tokens), clear)))
+    kept = bound(blocks, lambda findings: F.flatten(F.transform(in_blocks(tokens), lambda part: clear(part, findings))))
+    return F.when(F.size(known) == 0, tokens).otherwise(kept)
 
 
 def deviations(token: Column, alphabet: str) -> tuple[Column, Column]:
@@ -171,14 +178,12 @@ def find_secrets(docs: DataFrame, text_col: str = "text", keep: list[str] | None
     keep = [c for c in (docs.columns if keep is None else keep) if c != "secrets" and (keep is not None or c != text_col)]
     known = F.concat(*[spans_of(text, p, group, least, kind, i) for i, (kind, p, group, least) in enumerate(KNOWN_FORMS)])
     tokens = spans_of(text, TOKEN, 0, 20, "random", len(KNOWN_FORMS))
-    found = stored(
-        docs.select(*[F.col(c) for c in keep], known.alias("_known"), tokens.alias("_tokens")).withColumn(
-            "_tokens", F.transform("_tokens", lambda t: F.struct(t.alias("span"), tested(t["value"]).alias("test")))
-        ),
-        "secrets",
-    )
-
-    found = found.withColumn("_tokens", without_overlaps(F.filter("_tokens", lambda t: t["test"].isNotNull()), F.col("_known")))
+    spans = docs.select(*[F.col(c) for c in keep], known.alias("_known"), tokens.alias("_tokens"))
+    # Most long tokens in lists of checksums are known findings, so these go before any test.
+    alone = spans.withColumn("_tokens", without_overlaps(F.transform("_tokens", lambda t: F.struct(t.alias("span"))), F.col("_known")))
+    tests = F.transform("_tokens", lambda t: F.struct(t["span"].alias("span"), tested(t["span"]["value"]).alias("test")))
+    found = stored(alone.withColumn("_tokens", tests), "secrets")
+    found = found.withColumn("_tokens", F.filter("_tokens", lambda t: t["test"].isNotNull()))
     repeats, order = dismissed_from(found.select(F.explode("_tokens").alias("t")).select("t.test.*"), max_false)
     secret = F.filter("_tokens", lambda t: (t["test"]["repeats"] < repeats) & (t["test"]["order"] < order))
     random = F.transform(secret, lambda t: t["span"])
