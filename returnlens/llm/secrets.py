@@ -38,7 +38,7 @@ ENCODINGS = [
     ("base64", r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[0-9A-Za-z+/]+$", UPPER + LOWER + DIGITS + "+/"),
     ("base64", r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[0-9A-Za-z_-]+$", UPPER + LOWER + DIGITS + "-_"),
 ]
-BLOCK = 100  # array entries handled together, so that work grows in proportion to a text's findings
+BLOCK = 100  # array entries joined one by one, so that work grows in proportion to a text's findings
 STEPS, MOST = 20, 12  # test values are counted in steps of 1/20 up to 12
 
 
@@ -47,10 +47,23 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def in_blocks(values: Column) -> Column:
-    """An array cut into arrays of BLOCK entries."""
-    last = F.floor((F.size(values) - 1) / BLOCK).cast("int")
-    return F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.slice(values, i * BLOCK + 1, BLOCK))
+def running(values: Column, first: int, join: Callable[[Column, Column], Column]) -> Column:
+    """For each whole number of an array the join of all before it, or first where there is none.
+    Appending copies an array, so numbers are joined block by block and only then inside each block."""
+
+    def joined(numbers: Column, start: Column) -> Column:
+        return F.aggregate(numbers, F.array(start), lambda seen, x: F.concat(seen, F.array(join(F.element_at(seen, -1), x))))
+
+    def from_blocks(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda part: F.aggregate(part, F.lit(first).cast("long"), join))
+        places = F.arrays_zip(blocks.alias("part"), F.slice(joined(totals, F.lit(first).cast("long")), 1, F.size(blocks)).alias("start"))
+        return F.flatten(F.transform(places, lambda b: F.slice(joined(b["part"], b["start"]), 1, F.size(b["part"]))))
+
+    def in_blocks(numbers: Column) -> Column:
+        last = F.greatest(F.floor((F.size(numbers) - 1) / BLOCK).cast("int"), F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(numbers, i * BLOCK + 1, BLOCK))
+
+    return bound(bound(values, in_blocks), from_blocks)
 
 
 def spans_of(text: Column, pattern: str, group: int, least: int, kind: str, rank: int) -> Column:
@@ -62,51 +75,37 @@ def spans_of(text: Column, pattern: str, group: int, least: int, kind: str, rank
         F.regexp_extract_all(text, regex, F.lit(0)).alias("whole"),
         F.regexp_extract_all(text, regex, F.lit(group)).alias("value"),
     )
+    sizes = F.transform(steps, lambda x: F.struct(F.length(x["gap"]).cast("long").alias("gap"), F.length(x["whole"]).alias("whole"), x["value"].alias("value")))
 
-    def span(start: Column, end: Column, value: Column) -> Column:
-        return F.struct(
-            start.cast("long").alias("start"), F.lit(rank).alias("rank"), end.cast("long").alias("end"),
-            F.lit(kind).alias("kind"), value.alias("value"),
-        )
-
-    none = F.filter(F.array(span(F.lit(0), F.lit(0), F.lit(""))), lambda _: F.lit(False))
+    def spans(found: Column) -> Column:
+        before = running(F.transform(found, lambda x: x["gap"] + F.coalesce(x["whole"], F.lit(0))), 0, lambda a, b: a + b)
+        places = F.filter(F.arrays_zip(found.alias("x"), before.alias("at")), lambda p: F.length(p["x"]["value"]) >= least)
+        return F.transform(places, lambda p: span(p["at"] + p["x"]["gap"], p["at"] + p["x"]["gap"] + p["x"]["whole"], p["x"]["value"]))
 
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
-        end = start + F.coalesce(F.length(x["whole"]), F.lit(0))
-        found = F.when(
-            F.length(x["value"]) >= least, F.concat(state["spans"], F.array(span(start, end, x["value"])))
-        ).otherwise(state["spans"])
-        return F.struct(end.alias("at"), found.alias("spans"))
-
-    def block(state: Column, part: Column) -> Column:
-        own = F.aggregate(part, F.struct(state["at"].alias("at"), none.alias("spans")), step)
-        # Appending copies the array, so it holds one entry a block.
-        return bound(own, lambda x: F.struct(x["at"].alias("at"), F.concat(state["spans"], F.array(x["spans"])).alias("spans")))
+    def span(start: Column, end: Column, value: Column) -> Column:
+        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), value.alias("value"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array(none).alias("spans"))
-    return F.when(text.rlike(pattern), bound(steps, lambda x: F.aggregate(in_blocks(x), start, block, lambda s: F.flatten(s["spans"])))).otherwise(none)
+    none = F.filter(F.array(span(F.lit(0).cast("long"), F.lit(0).cast("long"), F.lit(""))), lambda _: F.lit(False))
+    return F.when(text.rlike(pattern), bound(sizes, spans)).otherwise(none)
 
 
 def without_overlaps(tokens: Column, known: Column) -> Column:
-    """The tokens whose span touches no known finding. Each block of tokens is compared with the
-    blocks of findings that reach into it."""
-
-    def meets(a: Column, b: Column) -> Column:
-        return (a["start"] < b["end"]) & (b["start"] < a["end"])
-
-    def around(spans: Column) -> Column:
-        return F.struct(F.array_min(F.transform(spans, lambda s: s["start"])).alias("start"), F.array_max(F.transform(spans, lambda s: s["end"])).alias("end"))
-
-    blocks = F.transform(in_blocks(known), lambda spans: F.struct(around(spans).alias("range"), spans.alias("spans")))
+    """The tokens whose span touches no known finding. In order of their starts, a token is free if all
+    findings before it have ended and the next span starts behind it."""
 
-    def clear(part: Column, findings: Column) -> Column:
-        own = around(F.transform(part, lambda t: t["span"]))
-        reaching = bound(own, lambda o: F.flatten(F.transform(F.filter(findings, lambda b: meets(b["range"], o)), lambda b: b["spans"])))
-        return bound(reaching, lambda near: F.filter(part, lambda t: ~F.exists(near, lambda b: meets(b, t["span"]))))
+    def free(spans: Column) -> Column:
+        ends = F.transform(spans, lambda s: F.when(s["rank"] < len(KNOWN_FORMS), s["end"]).otherwise(0))
+        ended = running(ends, 0, lambda a, b: F.greatest(a, b))
+        around = F.arrays_zip(spans.alias("span"), ended.alias("ended"), F.slice(spans, 2, F.size(spans)).alias("next"))
+        alone = F.filter(
+            around,
+            lambda x: (x["span"]["rank"] == len(KNOWN_FORMS))
+            & (x["ended"] <= x["span"]["start"])
+            & (x["next"].isNull() | (x["next"]["start"] >= x["span"]["end"])),
+        )
+        return F.transform(alone, lambda x: x["span"])
 
-    kept = bound(blocks, lambda findings: F.flatten(F.transform(in_blocks(tokens), lambda part: clear(part, findings))))
-    return F.when(F.size(known) == 0, tokens).otherwise(kept)
+    return F.when((F.size(known) == 0) | (F.size(tokens) == 0), tokens).otherwise(bound(F.sort_array(F.concat(known, tokens)), free))
 
 
 def deviations(token: Column, alphabet: str) -> tuple[Column, Column]:
@@ -180,8 +179,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", keep: list[str] | None
     tokens = spans_of(text, TOKEN, 0, 20, "random", len(KNOWN_FORMS))
     spans = docs.select(*[F.col(c) for c in keep], known.alias("_known"), tokens.alias("_tokens"))
     # Most long tokens in lists of checksums are known findings, so these go before any test.
-    alone = spans.withColumn("_tokens", without_overlaps(F.transform("_tokens", lambda t: F.struct(t.alias("span"))), F.col("_known")))
-    tests = F.transform("_tokens", lambda t: F.struct(t["span"].alias("span"), tested(t["span"]["value"]).alias("test")))
+    alone = spans.withColumn("_tokens", without_overlaps(F.col("_tokens"), F.col("_known")))
+    tests = F.transform("_tokens", lambda t: F.struct(t.alias("span"), tested(t["value"]).alias("test")))
     found = stored(alone.withColumn("_tokens", tests), "secrets")
     found = found.withColumn("_tokens", F.filter("_tokens", lambda t: t["test"].isNotNull()))
     repeats, order = dismissed_from(found.select(F.explode("_tokens").alias("t")).select("t.test.*"), max_false)
