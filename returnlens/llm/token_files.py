@@ -32,11 +32,13 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not blocks:
         return np.empty(0, np.uint64), np.empty(0, np.int32)
     width = BLOCK + COUNTS[0]  # a word may reach past its block's end, where zeros stand
-    padded = np.zeros((blocks, width), np.uint64)
+    padded = np.zeros((blocks, width), ids.dtype)
     padded[:, :BLOCK] = np.pad(ids, (0, blocks * BLOCK - len(ids))).reshape(blocks, BLOCK)
     needed = np.zeros(padded.shape, np.uint8)  # narrowest form that holds the ids from here on
-    for bits in WIDTHS[:-1]:
-        needed += padded >= 1 << bits
+    largest = int(ids.max())
+    for bits in WIDTHS[:-1].tolist():
+        if largest >= 1 << bits:
+            needed += padded >= 1 << bits
     selector = np.full(padded.shape, len(COUNTS) - 1, np.uint8)  # of a word that starts here
     for s in range(len(COUNTS) - 2, -1, -1):
         more = COUNTS[s] - COUNTS[s + 1]
@@ -56,7 +58,7 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for s in np.unique(chosen):
         own = np.flatnonzero(chosen == s)
         for k in range(COUNTS[s]):
-            words[own] |= padded[start[own] + k] << np.uint64(k * WIDTHS[s])
+            words[own] |= padded[start[own] + k].astype(np.uint64) << np.uint64(k * WIDTHS[s])
     return words, np.bincount(start // width, minlength=blocks).astype(np.int32)
 
 

@@ -13,12 +13,14 @@ import os
 import re
 import unicodedata
 from array import array
+from collections.abc import Callable
 
 import numpy as np
 from tokenizers import Tokenizer
 
 PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 WIDE_GAP = re.compile(r"\s\s|\0")
+MARKS = r"""!"#$%&()*+,-./:;<=>?@[\]^_`{|}~"""  # a run of them behind a word is a unit of its own
 MEMO_PIECES = 400_000  # pieces in each of a worker's two generations
 
 
@@ -53,6 +55,19 @@ def spell(tokenizer: Tokenizer, text: str) -> list[str]:
     return [unit for unit, _ in tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
 
 
+class MarkIds(dict):
+    """The ids of runs of marks; few different ones occur, and long ones aren't kept."""
+
+    def __init__(self, plain_ids: Callable[[str], bytes]):
+        self.plain_ids = plain_ids
+
+    def __missing__(self, marks: str) -> bytes:
+        ids = self.plain_ids(marks)
+        if len(marks) <= 3:
+            self[marks] = ids
+        return ids
+
+
 class PieceEncoder(dict):
     """Encodes whole texts with one tokenizer, remembering the ids of pieces already seen as bytes
     of unsigned 32-bit numbers. A full memo becomes the older generation, whose pieces are taken over
@@ -68,7 +83,7 @@ class PieceEncoder(dict):
         self.gap = spell(self.tokenizer, " a")[0].removesuffix(spell(self.tokenizer, "a")[0])
         self.older: dict[str, bytes] = {}
         self.single: dict[bytes, bytes] = {}  # one object for all pieces with the same single id
-        self.marks = {mark: self.plain_ids(mark) for mark in ("", ".", ",", "\n")}
+        self.marks = MarkIds(self.plain_ids)
 
     def plain_ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -83,18 +98,18 @@ class PieceEncoder(dict):
         return ids
 
     def piece_ids(self, key: str) -> bytes:
-        """The ids of one piece. A word of letters, alone or before a full stop or comma, goes
-        straight to the tokenizer's model; anything else takes the tokenizer's whole way."""
+        """The ids of one piece. A word of letters, alone or before marks, goes straight to the
+        tokenizer's model; anything else takes the tokenizer's whole way."""
         first = key[:1]
         bare = first in ("\0", "\n")
         word = key[1:] if bare else key
-        mark = word[-1:] if word[-1:] in (".", ",") else ""
-        letters = word[:-1] if mark else word
+        letters = word.rstrip(MARKS)
+        mark = word[len(letters) :]
         if letters.isalpha():
             plain = letters.isascii()
             form = self.fold(letters) if plain else letters
             lead = self.marks["\n"] if first == "\n" else b""
-            known = self.get(form) if not (bare and self.gap) else None
+            known = (self.get(form) or self.older.get(form)) if not (bare and self.gap) else None
             if known is not None:
                 return lead + known + self.marks[mark]
             unit = form if plain else letters.translate(self.letters)

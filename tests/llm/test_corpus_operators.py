@@ -2,6 +2,7 @@
 
 import os
 import random
+import string
 
 import numpy as np
 import pytest
@@ -135,6 +136,17 @@ def test_ids_equal_the_tokenizers_own(tokenizer_json):
         assert ours.encode(text).tolist() == whole.encode(text or "", add_special_tokens=False).ids, repr(text)[:80]
 
 
+def test_ids_of_words_before_marks(tokenizer_json):
+    """Made-up words with runs of marks behind them, some with more letters after."""
+    plain = Tokenizer.from_str(tokenizer_json)
+    plain.encode_special_tokens = True
+    rng, ours = random.Random(5), PieceEncoder(tokenizer_json)
+    words = ["the", "Was", "été", "don't", "x1", "<|endoftext|>", "naïve", "日本", "ab_c"]
+    for _ in range(2000):
+        text = " ".join(rng.choice(words) + "".join(rng.choices(string.punctuation, k=rng.randint(0, 5))) + rng.choice(["", "\n", "x"]) for _ in range(10))
+        assert ours.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("n", [0, 1, 59, 1024, 1025, 20_000])
 @pytest.mark.parametrize("bits", [1, 8, 16, 32])
 def test_words_hold_all_ids(n, bits):
