@@ -52,3 +52,10 @@ def test_large_orders_are_paired_in_blocks(spark, monkeypatch):
     pairs = algorithms.co_purchase_pairs(contains).collect()
     assert len(pairs) == len({(p.src, p.dst) for p in pairs}) == 60 * 59 // 2
     assert sum(p.weight for p in pairs) == 60 * 59 // 2 + 3
+
+
+def test_removing_copies_shuffles_only_needed_columns(spark, data_root):
+    kept = C.distinct_keyed_lines(read_order_lines(spark, f"{data_root}/sf0.001"))
+    assert kept.count() == C.drop_missing_keys(read_order_lines(spark, f"{data_root}/sf0.001")).distinct().count()
+    shuffled = kept.select("order_id").groupBy("order_id").count()._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")[2]
+    assert "first(order_id" in shuffled and "first(city" not in shuffled
