@@ -59,3 +59,10 @@ def test_removing_copies_shuffles_only_needed_columns(spark, data_root):
     assert kept.count() == C.drop_missing_keys(read_order_lines(spark, f"{data_root}/sf0.001")).distinct().count()
     shuffled = kept.select("order_id").groupBy("order_id").count()._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")[2]
     assert "first(order_id" in shuffled and "first(city" not in shuffled
+
+
+def test_many_small_files_are_few_micro_batches(spark, data_root):
+    tables, folder = f"{data_root}/sf0.001", run_folder(spark, "landing")
+    read_order_lines(spark, tables).repartition(9).write.parquet(f"{folder}/in")
+    clean_line_stream(spark, f"{folder}/in", f"{folder}/out", f"{folder}/checkpoint")
+    assert spark.read.parquet(f"{folder}/out").select("batch_id").distinct().count() == 1
