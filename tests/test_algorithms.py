@@ -75,6 +75,18 @@ def test_pagerank_matches_power_iteration(spark):
         assert row["pr_score"] == pytest.approx(want[row["id"]], rel=1e-9)
 
 
+def test_two_sided_pagerank_counts_edges_in_both_directions(spark):
+    edges = [("a", "x", 2.0), ("a", "y", 1.0), ("b", "y", 4.0), ("b", "a", 0.5), ("c", "z", 1.0)]
+    ways = [(f"order {s}", f"product {t}", w) for s, t, w in edges]
+    ways += [(t, s, w) for s, t, w in ways]
+    products = ["x", "y", "z", "a", "alone"]
+    frames = spark.createDataFrame([(p,) for p in products], "id string"), spark.createDataFrame(edges, "src string, dst string, weight double")
+    for rounds in (5, 20):
+        want = brute_pagerank({n for way in ways for n in way[:2]} | {"product alone"}, ways, rounds)
+        got = {r["id"]: r["pr_score"] for r in A.pagerank(*frames, iterations=rounds, two_sided=True).collect()}
+        assert got == pytest.approx({p: want[f"product {p}"] for p in products}, rel=1e-9)
+
+
 def test_connected_components_smallest_id(spark):
     nodes = [str(i) for i in range(12)]
     edges = [("0", "5"), ("5", "9"), ("9", "11"), ("1", "2"), ("3", "4"), ("4", "1"), ("7", "7")]
