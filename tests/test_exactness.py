@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from returnlens.operators import algorithms, evaluate
 from returnlens.operators import clean as C
-from returnlens.plans import reports
+from returnlens.plans import model_prep, reports
 from returnlens.session import run_folder
 from returnlens.sources.tables import read_order_lines, read_order_returns
 from returnlens.streaming.jobs import clean_line_stream, cleaned_table
@@ -72,3 +72,8 @@ def test_many_small_files_are_few_micro_batches(spark, data_root):
 def test_projected_graph_cleans_raw_lines_once(spark, data_root):
     files = reports.project_graph(spark, f"{data_root}/sf0.001").inputFiles()
     assert files and not any("order_lines" in file for file in files)
+
+
+def test_target_encoding_cleans_raw_lines_once(spark, data_root):
+    files = model_prep.target_encoding(spark, f"{data_root}/sf0.001").inputFiles()
+    assert files and not any("order_lines" in file for file in files)
