@@ -1,10 +1,10 @@
 """Exact de-duplication by sorting contents.
 
-Rows are range-partitioned by splitters sampled from the normalised text's first characters, its
-digest and the row's id, and sorted outside memory within each partition. Equal texts then lie side
-by side, and whole neighbouring texts are compared. The id in the sort key lets a text with very many
-copies spread over several partitions. Rows are passed on as they are read, so a group of any size
-takes no more memory than a batch; groups that may go on in another batch are counted apart.
+Rows are range-partitioned by splitters sampled from the SHA-256 digest of the whole normalised text and
+the row's id, and sorted outside memory within each partition. Equal texts then lie side by side, told by
+their digests, so that the texts themselves need not be shuffled. The id in the sort key lets a text with
+very many copies spread over several partitions. Rows are passed on as they are read, so a group of any
+size takes no more memory than a batch; groups that may go on in another batch are counted apart.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 from returnlens.functions.joins import join_small
 from returnlens.session import stored
 
-HEAD = 32  # characters of a text in a splitter
 MAX_BROADCAST = 500_000  # groups sent to every task, some hundred bytes each
 
 
@@ -36,23 +35,22 @@ def _mark_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Adds to sorted rows what one batch tells of their run of equal texts. Runs at either end of a
     batch may go on in another batch or partition and are marked as open."""
     part = TaskContext.get().partitionId()
-    last = None  # text of the row before
+    last = None  # digest of the row before
     for batch in batches:
         if not len(batch):
             continue
-        text = batch["_text"]
-        changes = np.flatnonzero(~np.asarray(pc.equal(text[1:], text[:-1]).to_numpy(zero_copy_only=False), bool)) + 1
+        digest = batch["text_sha256"]
+        changes = np.flatnonzero(~np.asarray(pc.equal(digest[1:], digest[:-1]).to_numpy(zero_copy_only=False), bool)) + 1
         starts = np.concatenate([[0], changes])
         sizes = np.diff(starts, append=len(batch))
         opening = np.repeat(starts, sizes)
         first = opening == np.arange(len(batch))
-        first[0] = last != text[0].as_py()
-        last = text[-1].as_py()
+        first[0] = last != digest[0].as_py()
+        last = digest[-1].as_py()
         open_run = (opening == 0) | (opening == starts[-1])
         known = {"keep_id": batch["_id"].take(pa.array(opening)), "group_size": pa.array(np.repeat(sizes, sizes)), "kept": pa.array(first)}
         known |= {"_part": pa.array(np.full(len(batch), part, np.int32)), "_open": pa.array(open_run)}
-        rows = batch.drop_columns(["_text", "_head"])
-        yield pa.RecordBatch.from_arrays([*rows.columns, *known.values()], names=[*rows.schema.names, *known])
+        yield pa.RecordBatch.from_arrays([*batch.columns, *known.values()], names=[*batch.schema.names, *known])
 
 
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "min", carry: list[str] | None = None) -> DataFrame:
@@ -66,11 +64,10 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     added = ("keep_id", "group_size", "kept", "text_sha256")
     carry = [c for c in (docs.columns if carry is None else carry) if c not in added]
     order = F.col("_id").asc_nulls_last() if keep == "min" else F.col("_id").desc_nulls_last()
-    rows = docs.select(
-        *[F.col(c) for c in carry], F.col(id_col).alias("_id"), lower_ascii(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("_text")
-    ).withColumns({"_head": F.substring("_text", 1, HEAD), "text_sha256": F.sha2(F.col("_text").cast("binary"), 256)})
-    ranges = rows.repartitionByRange("_head", "text_sha256", order).sortWithinPartitions("_head", "text_sha256", "_text", order)
-    fields = [f for f in ranges.schema.fields if f.name not in ("_text", "_head")]
+    text = lower_ascii(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
+    rows = docs.select(*[F.col(c) for c in carry], F.col(id_col).alias("_id"), F.sha2(text.cast("binary"), 256).alias("text_sha256"))
+    ranges = rows.repartitionByRange("text_sha256", order).sortWithinPartitions("text_sha256", order)
+    fields = list(ranges.schema.fields)
     fields += [T.StructField("keep_id", ranges.schema["_id"].dataType), T.StructField("group_size", T.LongType())]
     fields += [T.StructField("kept", T.BooleanType()), T.StructField("_part", T.IntegerType()), T.StructField("_open", T.BooleanType())]
     runs = stored(ranges.mapInArrow(_mark_runs, T.StructType(fields)), "copies")

@@ -10,6 +10,7 @@ import xxhash
 from llm.conftest import ODD_TEXTS, prose
 from tokenizers import Tokenizer
 
+from returnlens.llm import copies
 from returnlens.llm.copies import mark_copies
 from returnlens.llm.fingerprints import drop_near_copies, fingerprint, group_near_copies, near_links
 from returnlens.llm.packing import cross, cut_pieces, evolve, pack_pieces
@@ -59,6 +60,16 @@ def plain_fingerprint(text, size):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+def test_copies_are_found_without_shuffling_texts(spark, monkeypatch):
+    sorted_rows = []
+    monkeypatch.setattr(copies, "stored", lambda df, name: sorted_rows.append(df) or stored(df, name))
+    docs = spark.createDataFrame([(1, "One text"), (2, "one TEXT"), (3, None)], "doc_id long, text string")
+    kept = {r["doc_id"]: r["kept"] for r in mark_copies(docs, carry=["doc_id"]).collect()}
+    assert kept == {1: True, 2: False, 3: True}
+    moved = sorted_rows[0]._jdf.queryExecution().optimizedPlan().children().head().output().mkString(" ")
+    assert "text_sha256" in moved and "_text" not in moved
+
+
 def test_fingerprints():
     for text in [*[t for t in ODD_TEXTS if len(t or "") < 100], "a b", "a b c", prose(1, 50), prose(2, 400, "fr")]:
         assert fingerprint(text, 3) % 2**64 == plain_fingerprint(text, 3)
