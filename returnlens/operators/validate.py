@@ -114,10 +114,11 @@ ORDER_ATTRIBUTES = ["order_date", "ship_date", "ship_mode", "customer_id", "regi
 
 
 def order_attribute_conflicts(clean: DataFrame, attributes: list[str] = ORDER_ATTRIBUTES) -> DataFrame:
-    """(order, attribute) pairs where the order's clean lines hold two or more distinct values."""
+    """(order, attribute) pairs where the order's clean lines hold two or more distinct values. An order's
+    values are gathered in place: clean lines already lie together by order."""
     per_order = clean.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        *[F.count_distinct(a).alias(a) for a in attributes],
+        *[F.size(F.collect_set(a)).cast("bigint").alias(a) for a in attributes],
     )
     entries = [
         F.struct(F.lit(a).alias("attribute"), F.col(a).alias("values")) for a in attributes
