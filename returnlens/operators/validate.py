@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from returnlens.functions.joins import join_small
 from returnlens.functions.parsing import parse_date, parse_number
 from returnlens.operators.clean import (
     _sql_date,
@@ -18,6 +19,9 @@ from returnlens.operators.clean import (
     with_clean_orders,
 )
 from returnlens.schema import DATE_COLUMNS, NUMERIC_COLUMNS, RAW_COLUMNS, RAW_TEXT_COLUMNS
+from returnlens.session import stored
+
+MAX_HASHES = 2_000_000  # hashes of repeated lines sent to every task, some ten bytes each
 
 
 def _unpivot_one_row(agg_row: DataFrame, entries: list[dict]) -> DataFrame:
@@ -131,9 +135,14 @@ def order_attribute_conflicts(clean: DataFrame, attributes: list[str] = ORDER_AT
 
 
 def redelivered_lines(lines: DataFrame) -> DataFrame:
-    """Raw lines (all columns but loaded_at) that landed at two or more distinct times."""
+    """Raw lines (all columns but loaded_at) that landed at two or more distinct times. Only lines whose
+    hash landed at several times are compared whole."""
+    hashed = lines.withColumn("_hash", F.xxhash64(*RAW_TEXT_COLUMNS))
+    times = hashed.groupBy("_hash").agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
+    repeated = stored(times.where("first < last").select("_hash"), "repeated-lines")
     return (
-        lines.groupBy(*RAW_TEXT_COLUMNS)
+        join_small(hashed, repeated, "_hash", "left_semi", MAX_HASHES)
+        .groupBy(*RAW_TEXT_COLUMNS)
         .agg(
             F.count_distinct("loaded_at").alias("deliveries"),
             F.count(F.lit(1)).alias("rows"),

@@ -39,3 +39,10 @@ def test_lines_are_shuffled_once_for_cleaning_and_reports_by_order(spark, no_bro
     found = V.order_attribute_conflicts(clean)
     assert [tuple(r) for r in found.collect()] == [("O1", "region", 2, 2)]
     assert shuffles(found) == 2  # the lines and the return records
+
+
+def test_only_lines_that_landed_again_are_compared_whole(spark):
+    lines = order_lines(spark, [("O1", "P1", None, 1), ("O1", "P1", None, 2), ("O1", None, "P1", 3), ("O2", "P1", None, 1), ("O2", "P1", None, 1)])
+    found = V.redelivered_lines(lines)
+    assert [(r["order_id"], r["product_id"], r["deliveries"], r["rows"]) for r in found.collect()] == [("O1", "P1", 2, 2)]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
