@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from returnlens.operators import clean as C
+from returnlens.operators import evaluate as EV
 from returnlens.operators import validate as V
 from returnlens.schema import RAW_ORDER_LINES, RAW_RETURNS
 
@@ -30,6 +31,18 @@ def shuffles(df):
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+def counted(spark, df):
+    """df and a counter of the rows that were computed."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count, df.schema), seen
+
+
 @pytest.mark.parametrize("whole", [False, True])
 def test_lines_are_shuffled_once_for_cleaning_and_reports_by_order(spark, no_broadcast, whole):
     lines = order_lines(spark, [("O1", "P1", "East", 1), ("O1", "P1", "East", 1), ("O1", "P2", "West", 1), ("O2", "P1", "East", 1)])
@@ -46,3 +59,9 @@ def test_only_lines_that_landed_again_are_compared_whole(spark):
     found = V.redelivered_lines(lines)
     assert [(r["order_id"], r["product_id"], r["deliveries"], r["rows"]) for r in found.collect()] == [("O1", "P1", 2, 2)]
     assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_scores_are_computed_once_for_the_binned_auc(spark):
+    scores, seen = counted(spark, spark.range(1000).selectExpr("int(id % 3 = 0) as returned_flag", "id / 1000 as score"))
+    assert EV.roc_auc_binned(scores, bins=50).first()["positives"] == 334
+    assert seen.value == 1000
