@@ -6,6 +6,7 @@ import pytest
 
 from returnlens.operators import clean as C
 from returnlens.operators import evaluate as EV
+from returnlens.operators import explore as E
 from returnlens.operators import validate as V
 from returnlens.schema import RAW_ORDER_LINES, RAW_RETURNS
 
@@ -65,3 +66,9 @@ def test_scores_are_computed_once_for_the_binned_auc(spark):
     scores, seen = counted(spark, spark.range(1000).selectExpr("int(id % 3 = 0) as returned_flag", "id / 1000 as score"))
     assert EV.roc_auc_binned(scores, bins=50).first()["positives"] == 334
     assert seen.value == 1000
+
+
+def test_lines_are_computed_once_for_frequent_products(spark):
+    lines, seen = counted(spark, spark.range(1000).selectExpr("if(id < 500, 'P', string(id)) as product_id"))
+    assert [tuple(r) for r in E.heavy_hitter_products(lines).collect()] == [("P", 500)]
+    assert seen.value == 1000
