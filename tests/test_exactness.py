@@ -59,7 +59,7 @@ def test_removing_copies_shuffles_only_needed_columns(spark, data_root):
     kept = C.distinct_keyed_lines(read_order_lines(spark, f"{data_root}/sf0.001"))
     assert kept.count() == C.drop_missing_keys(read_order_lines(spark, f"{data_root}/sf0.001")).distinct().count()
     shuffled = kept.select("order_id").groupBy("order_id").count()._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")[2]
-    assert "first(order_id" in shuffled and "first(city" not in shuffled
+    assert "RepartitionByExpression [order_id" in shuffled and "first(" not in shuffled
 
 
 def test_many_small_files_are_few_micro_batches(spark, data_root):
