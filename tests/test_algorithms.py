@@ -245,3 +245,22 @@ def test_strongest_pairs_leave_out_only_lighter_ones(spark):
     found = sorted(((r.weight, r.src, r.dst) for r in A.strongest_pairs(contains, 10, seeds=8).collect()), key=lambda x: (-x[0], x[1:]))
     assert found == [p for p in whole if p[0] >= found[-1][0]] and 10 <= len(found) < len(whole) / 4
     assert A.strongest_pairs(contains.limit(3), 1000).count() == A.co_purchase_pairs(contains.limit(3)).count()
+
+
+def test_recommendations_are_the_same_in_blocks(spark):
+    rng = random.Random(3)
+    owned = {(f"c{rng.randrange(40)}", f"p{rng.randrange(30):02}") for _ in range(250)}
+    weights = {tuple(sorted(rng.sample([f"p{i:02}" for i in range(34)], 2))): rng.randint(1, 3) for _ in range(150)}
+    want = []
+    for c in {c for c, _ in owned}:
+        scores = {}
+        for (a, b), w in weights.items():
+            for own, other in ((a, b), (b, a)):
+                if (c, own) in owned and (c, other) not in owned:
+                    scores[other] = scores.get(other, 0) + w
+        best = sorted(scores.items(), key=lambda s: (-s[1], s[0]))[:3]
+        want += [(c, rank, p, score) for rank, (p, score) in enumerate(best, 1)]
+    frames = spark.createDataFrame(list(owned), "customer_id string, product_id string"), spark.createDataFrame([(*p, w) for p, w in weights.items()], "src string, dst string, weight long")
+    for rows in ({}, {"owned_rows": 60, "link_rows": 40}):
+        found = A.recommend(*frames, 3, **rows)
+        assert sorted(map(tuple, found.collect())) == sorted(want)
