@@ -7,6 +7,7 @@ import pytest
 from returnlens.operators import clean as C
 from returnlens.operators import evaluate as EV
 from returnlens.operators import explore as E
+from returnlens.operators import graph as G
 from returnlens.operators import validate as V
 from returnlens.schema import RAW_ORDER_LINES, RAW_RETURNS
 
@@ -72,3 +73,12 @@ def test_lines_are_computed_once_for_frequent_products(spark):
     lines, seen = counted(spark, spark.range(1000).selectExpr("if(id < 500, 'P', string(id)) as product_id"))
     assert [tuple(r) for r in E.heavy_hitter_products(lines).collect()] == [("P", 500)]
     assert seen.value == 1000
+
+
+def test_the_product_side_of_the_graph_needs_no_second_shuffle_by_order(spark, no_broadcast):
+    lines = order_lines(spark, [("O1", "P1", "East", 1), ("O1", "P1", "East", 2), ("O1", "P2", "West", 1)])
+    contained = G.contained_products(C.clean_orders(lines, spark.createDataFrame([("Yes", "O1")], RAW_RETURNS)))
+    assert shuffles(contained) <= 2  # the lines and, unless they are left out, the return records
+    graph = G.product_graph(contained)
+    assert sorted((r["src"], r["dst"], r["lines"]) for r in graph.contains.collect()) == [("O1", "P1", 2), ("O1", "P2", 1)]
+    assert sorted(r["id"] for r in graph.products.collect()) == ["P1", "P2"]
