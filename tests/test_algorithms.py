@@ -264,3 +264,18 @@ def test_recommendations_are_the_same_in_blocks(spark):
     for rows in ({}, {"owned_rows": 60, "link_rows": 40}):
         found = A.recommend(*frames, 3, **rows)
         assert sorted(map(tuple, found.collect())) == sorted(want)
+
+
+def test_a_sweep_over_blocks_ends_after_its_passes(spark):
+    _, edges = two_cliques()
+    number = {n: i for i, n in enumerate("abcdwxyz")}
+    rows = [(number[a], number[b], w) for a, b, w in edges]
+    adj = spark.createDataFrame(rows + [(b, a, w) for a, b, w in rows], "src long, dst long, weight double")
+    nodes = spark.createDataFrame([(i, i) for i in range(8)], "id long, c long")
+    degree = adj.groupBy("src").agg({"weight": "sum"}).toDF("id", "k")
+    seen = spark.createDataFrame([(0, i) for i in range(8)], "block long, id long")
+    dealt = A.dealt_edges(adj, 1, 42)
+    still = A.sweep_blocks(dealt, seen, nodes, degree, 26.0, passes=0).collect()
+    assert {r["id"]: r["c"] for r in still} == {i: i for i in range(8)}
+    ended = {r["id"]: r["c"] for r in A.sweep_blocks(dealt, seen, nodes, degree, 26.0).collect()}
+    assert len({ended[i] for i in range(4)}) == len({ended[i] for i in range(4, 8)}) == 1 != len(set(ended.values()))
