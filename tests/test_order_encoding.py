@@ -22,3 +22,18 @@ def test_oversampling_balances_exactly(spark):
     df = spark.range(137).selectExpr("cast(id % 7 = 0 as int) as returned_flag", "cast(id as double) as sales", "'a' as kind")
     counts = {r["returned_flag"]: r["count"] for r in smote(df, ["sales"], group=["kind"]).groupBy("returned_flag").count().collect()}
     assert counts[0] == counts[1] == 117
+
+
+def test_rates_reach_the_lines_without_a_shuffle(spark, capsys):
+    """Lines made up for the test; the threshold is off so that their small number doesn't decide the plan."""
+    rows = [(f"o{i}", f"c{i % 3}", f"p{i % 5}", i % 2, i % 4 == 0) for i in range(40)]
+    df = spark.createDataFrame(rows, "order_id string, customer_id string, product_id string, returned_flag int, is_test boolean")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, -1)
+    try:
+        apply_encoding(df, *fit_encoding(df.where("not is_test"))).explain()
+    finally:
+        spark.conf.set(name, before)
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
